@@ -261,3 +261,45 @@ def run_data_tests(raw: DataFrame, stg: DataFrame, marts: Mapping[str, DataFrame
     )
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("violations") == F.lit(0))
+
+
+def _reference_sql() -> dict[str, str]:
+    from citydesk.operators.marts import (
+        AGENCY_PERFORMANCE_SQL,
+        COMPLAINT_TYPE_SUMMARY_SQL,
+        DAILY_BOROUGH_SUMMARY_SQL,
+        DAILY_GEOGRAPHY_COMPLAINT_SUMMARY_SQL,
+    )
+
+    sums = " UNION ALL ".join(
+        f"SELECT '{name}' AS mart_name, (SELECT sum(request_count) FROM ({sql}) m)::BIGINT AS s"
+        for name, sql in [
+            ("daily_borough_summary", DAILY_BOROUGH_SUMMARY_SQL),
+            ("complaint_type_summary", COMPLAINT_TYPE_SUMMARY_SQL),
+            ("agency_performance", AGENCY_PERFORMANCE_SQL),
+            ("daily_geography_complaint_summary", DAILY_GEOGRAPHY_COMPLAINT_SUMMARY_SQL),
+        ]
+    )
+    return {
+        "not_null_violations": """
+            SELECT 'unique_key' AS column_name, * FROM request_extract WHERE unique_key IS NULL
+            UNION ALL
+            SELECT 'created_date' AS column_name, * FROM request_extract WHERE created_date IS NULL""",
+        "unique_key_violations": """
+            SELECT unique_key, count(*)::BIGINT AS n_records FROM request_extract
+            WHERE unique_key IS NOT NULL GROUP BY unique_key HAVING count(*) > 1""",
+        "reconcile_mart_totals": f"""
+            WITH t AS ({sums}), n AS (SELECT count(*)::BIGINT AS c FROM request_extract)
+            SELECT mart_name, n.c AS staging_request_count, s AS mart_request_count,
+              (n.c - s)::BIGINT AS difference FROM t, n WHERE n.c <> s""",
+        "negative_metric_check": f"""
+            SELECT 'daily_borough_summary' AS model_name, created_date::VARCHAR AS grain_value,
+              request_count, closed_request_count, open_request_count, late_request_count
+            FROM ({DAILY_BOROUGH_SUMMARY_SQL}) m
+            WHERE request_count < 0 OR closed_request_count < 0 OR open_request_count < 0
+              OR late_request_count < 0""",
+    }
+
+
+# DuckDB reference SQL of the row-returning checks, keyed by query name.
+CHECK_SQL = _reference_sql()

@@ -178,3 +178,74 @@ DRILL_COUNTS = [
 def drill_down(mart: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Re-aggregate a fine mart to any subset of its keys; only counts add up."""
     return mart.groupBy(*dims).agg(*[F.sum(c).cast("long").alias(c) for c in DRILL_COUNTS])
+
+
+def _over(mart_sql: str) -> str:
+    return f"({mart_sql}) m"
+
+
+def _reference_sql():
+    from citydesk.operators.marts import (
+        AGENCY_PERFORMANCE_SQL,
+        COMPLAINT_TYPE_SUMMARY_SQL,
+        DAILY_BOROUGH_SUMMARY_SQL,
+        DAILY_GEOGRAPHY_COMPLAINT_SUMMARY_SQL,
+    )
+
+    daily = _over(DAILY_BOROUGH_SUMMARY_SQL)
+    types = _over(COMPLAINT_TYPE_SUMMARY_SQL)
+    agencies = _over(AGENCY_PERFORMANCE_SQL)
+    geo = _over(DAILY_GEOGRAPHY_COMPLAINT_SUMMARY_SQL)
+    matrix_cols = ", ".join(
+        f"coalesce(sum(request_count) FILTER (WHERE borough = '{label}'), 0)::BIGINT AS {out}"
+        for out, label in MATRIX_BOROUGHS
+    )
+    named = ", ".join(f"'{label}'" for _, label in MATRIX_BOROUGHS)
+    return {
+        "citywide_kpis": f"""SELECT sum(request_count)::BIGINT AS total_requests,
+            sum(closed_request_count)::BIGINT AS closed_requests,
+            sum(open_request_count)::BIGINT AS open_requests,
+            avg(median_days_to_close) AS avg_median_days_to_close,
+            avg(p90_days_to_close) AS avg_p90_days_to_close,
+            avg(closed_request_share) AS avg_closed_request_share,
+            CASE WHEN sum(request_count) <> 0
+              THEN sum(closed_request_count)::DOUBLE / sum(request_count) END AS closure_rate
+            FROM {daily}""",
+        "daily_trend": f"SELECT created_date, sum(request_count)::BIGINT AS request_count FROM {daily} GROUP BY 1",
+        "borough_comparison": f"""SELECT borough, sum(request_count)::BIGINT AS request_count,
+            avg(median_days_to_close) AS avg_median_days_to_close FROM {daily} GROUP BY 1""",
+        "borough_daily_trend": f"""SELECT created_date, borough, request_count, median_days_to_close,
+            p90_days_to_close, closed_request_share, late_closed_request_share FROM {daily}
+            ORDER BY created_date, borough NULLS FIRST""",
+        "borough_date_matrix": f"""SELECT created_date, {matrix_cols},
+            coalesce(sum(request_count) FILTER (WHERE borough IS NULL OR borough NOT IN ({named})), 0)::BIGINT
+              AS other_boroughs
+            FROM {daily} GROUP BY created_date""",
+        "rank_complaint_types": f"""SELECT row_number() OVER (ORDER BY request_count DESC,
+            complaint_type ASC NULLS FIRST)::BIGINT AS rank, complaint_type, request_count,
+            median_days_to_close, open_request_count FROM {types}
+            ORDER BY request_count DESC, complaint_type ASC NULLS FIRST LIMIT 15""",
+        "complaint_type_detail": f"""SELECT complaint_type, request_count, closed_request_count,
+            open_request_count, request_share, median_days_to_close, p90_days_to_close FROM {types}""",
+        "rank_agencies": f"""SELECT row_number() OVER (ORDER BY median_days_to_close DESC NULLS LAST,
+            request_count DESC, agency ASC NULLS FIRST, agency_name ASC NULLS FIRST)::BIGINT AS rank,
+            agency, agency_name, request_count, median_days_to_close, p90_days_to_close,
+            closed_request_share FROM {agencies}""",
+        "agency_detail": f"""SELECT agency, agency_name, request_count, closed_request_count,
+            open_request_count, late_request_count, request_share, complaint_type_count,
+            median_days_to_close, p90_days_to_close, closed_request_share, late_closed_request_share
+            FROM {agencies}""",
+        "drill_down_council_district": f"""SELECT created_date, council_district,
+            sum(request_count)::BIGINT AS request_count,
+            sum(closed_request_count)::BIGINT AS closed_request_count,
+            sum(open_request_count)::BIGINT AS open_request_count,
+            sum(late_request_count)::BIGINT AS late_request_count,
+            sum(valid_coordinate_count)::BIGINT AS valid_coordinate_count
+            FROM {geo} GROUP BY 1, 2""",
+        "slice_geography_mart": f"""SELECT * FROM {geo}
+            WHERE created_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-14' AND borough = 'EASTBANK'""",
+    }
+
+
+# DuckDB reference SQL of each dashboard query, keyed by query name.
+DASHBOARD_SQL = _reference_sql()
