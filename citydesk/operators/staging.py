@@ -33,24 +33,30 @@ def outside_box(v: Column, lo: float, hi: float) -> Column:
     return F.isnan(v) | (v < F.lit(lo)) | (v > F.lit(hi))
 
 
-def flag_valid_coordinates(lat_text: Column, lon_text: Column) -> Column:
-    """Three-valued check of the raw coordinate pair against the city box.
+def valid_coordinates(lat: Column, lon: Column, lat_missing: Column, lon_missing: Column) -> Column:
+    """Three-valued coordinate check from parsed values and raw NULL flags.
 
     False when either raw value is NULL or either parsed value is outside
     the box; otherwise NULL when either does not parse; otherwise true.
     """
-    lat, lon = parse_double(lat_text), parse_double(lon_text)
     outside = F.coalesce(outside_box(lat, LAT_MIN, LAT_MAX), F.lit(False)) | F.coalesce(
         outside_box(lon, LON_MIN, LON_MAX), F.lit(False)
     )
     return (
-        F.when(lat_text.isNull() | lon_text.isNull(), F.lit(False))
+        F.when(lat_missing | lon_missing, F.lit(False))
         .when(outside, F.lit(False))
         .when(lat.isNull() | lon.isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.lit(True))
     )
 
 
+def flag_valid_coordinates(lat_text: Column, lon_text: Column) -> Column:
+    """``valid_coordinates`` straight from the raw coordinate strings."""
+    return valid_coordinates(
+        parse_double(lat_text), parse_double(lon_text), lat_text.isNull(), lon_text.isNull()
+    )
+
+
 def close_hours(closed: Column, created: Column) -> Column:
     """Hours from creation to closing when both parse and closing is not earlier."""
     return F.when(closed >= created, hour_diff(closed, created))
@@ -93,11 +99,17 @@ def stage_requests(raw: DataFrame) -> DataFrame:
         parse_double(r("longitude")).alias("longitude"),
         r("ingested_at"),
         flag_closed(r("closed_date")).alias("is_closed"),
-        flag_valid_coordinates(r("latitude"), r("longitude")).alias("has_valid_coordinates"),
+        r("latitude").isNull().alias("_lat_missing"),
+        r("longitude").isNull().alias("_lon_missing"),
     )
+    # The flags read the parsed columns of the first projection, so each
+    # text is matched and cast once per row.
     hours = close_hours(r("closed_datetime"), r("created_datetime"))
     return typed.select(
-        *STAGING_COLUMNS[:-2],
+        *STAGING_COLUMNS[:-3],
+        valid_coordinates(
+            r("latitude"), r("longitude"), r("_lat_missing"), r("_lon_missing")
+        ).alias("has_valid_coordinates"),
         (hours / F.lit(24.0)).alias("days_to_close"),
         (r("closed_datetime") > r("due_datetime")).alias("is_late"),
     )

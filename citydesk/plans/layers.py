@@ -11,31 +11,13 @@ from pyspark.sql import functions as F
 from citydesk.operators import checks, profiling
 from citydesk.operators.marts import MART_BUILDERS, MART_NAMES
 from citydesk.operators.staging import stage_requests
-from citydesk.plans.common import extract_lines, materialize, raw
+from citydesk.plans.common import extract_lines, narrow_staging, raw
 from citydesk.schema import RAW_COLUMNS, RAW_SCHEMA
 from citydesk.sources import file_loads
 from citydesk.sources.tables import committed_version, new_work_dir, read_stored, stored_folders, write_table
 
 LAYERS = ("raw", "staging", "marts")
 
-# Staging columns the marts read; persisting only these keeps the one
-# materialised copy narrow (free text such as resolution_description is not needed).
-MART_INPUT_COLUMNS = [
-    "created_datetime",
-    "borough",
-    "agency",
-    "agency_name",
-    "complaint_type",
-    "status",
-    "council_district",
-    "community_board",
-    "is_closed",
-    "has_valid_coordinates",
-    "days_to_close",
-    "is_late",
-]
-
-
 def ensure_layers(spark: SparkSession, root: str) -> None:
     """Create the raw, staging and mart databases if missing, stored below ``root``."""
     for layer in LAYERS:
@@ -59,7 +41,7 @@ def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, Dat
     ensure_layers(spark, root)
     stg = stage_requests(r)
     stg.createOrReplaceTempView("staging_requests")
-    inputs = materialize(stg.select(*MART_INPUT_COLUMNS))
+    inputs = narrow_staging(stg)
     stored = {}
     for name in MART_NAMES:
         path = os.path.join(root, "marts.db", name)
@@ -135,7 +117,7 @@ def nightly_run(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     file_loads.load_files(spark, lines, file_root)
     r = file_loads.loaded_rows(spark, file_root).select(*RAW_COLUMNS)
     stored = publish_marts(spark, r, root)
-    report = checks.run_data_tests(r, stage_requests(r), stored)
+    report = checks.run_data_tests(r, narrow_staging(stage_requests(r)), stored)
     path = os.path.join(root, "test_report")
     write_table(report, path, "truncate")
     return read_stored(spark, path)

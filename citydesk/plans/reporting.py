@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.operators import checks, marts, profiling, reports
-from citydesk.plans.common import raw, staged, stored_marts
+from citydesk.plans.common import build_marts_once, raw, staged, stored_marts
 
 
 def stage_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +119,8 @@ def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_mart_totals(spark: SparkSession, folder: str) -> DataFrame:
-    stg = staged(spark, folder)
-    return checks.reconcile_mart_totals(stg, stored_marts(stg))
+    stg, stored = build_marts_once(staged(spark, folder))
+    return checks.reconcile_mart_totals(stg, stored)
 
 
 def negative_metric_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,9 +139,8 @@ def mart_invariants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
-    r = raw(spark, folder)
-    stg = staged(spark, folder)
-    return checks.run_data_tests(r, stg, stored_marts(stg))
+    stg, stored = build_marts_once(staged(spark, folder))
+    return checks.run_data_tests(raw(spark, folder), stg, stored)
 
 
 # Dashboard queries.
