@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citydesk.operators import analytics, marts, reports, sampling, sketches
+from citydesk.operators import analytics, marts, models, reports, sampling, sketches
 from citydesk.operators.current_state import latest_versions
 from citydesk.operators.staging import stage_requests
-from citydesk.plans.common import population, raw, staged
+from citydesk.plans.common import materialize, population, raw, staged
 
 
 def requests_per_10k_residents(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +53,38 @@ def approx_top_complaint_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_sample_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.stratified_sample_by_borough(raw(spark, folder))
+
+
+# Staged current-state columns the models read (creation-time attributes and outcomes).
+MODEL_COLUMNS = [
+    "unique_key",
+    "created_datetime",
+    "due_datetime",
+    "complaint_type",
+    "descriptor",
+    "agency",
+    "borough",
+    "location_type",
+    "incident_zip",
+    "open_data_channel_type",
+    "days_to_close",
+    "is_late",
+]
+
+
+def model_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest version of each request, staged, narrowed and checkpointed once."""
+    return materialize(stage_requests(latest_versions(raw(spark, folder))).select(*MODEL_COLUMNS))
+
+
+def closure_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.closure_time_model(model_requests(spark, folder))
+
+
+def late_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.late_risk_model(model_requests(spark, folder))
+
+
+def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    trend = reports.daily_trend(marts.daily_borough_summary(staged(spark, folder)))
+    return models.daily_volume_forecast(trend)
