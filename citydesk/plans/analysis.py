@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citydesk.operators import analytics, marts, models, reports, sampling, sketches
+from citydesk.operators import analytics, hotspots, marts, models, reports, sampling, sketches
 from citydesk.operators.current_state import latest_versions
 from citydesk.operators.staging import stage_requests
 from citydesk.plans.common import materialize, population, raw, staged
@@ -88,3 +88,7 @@ def late_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     trend = reports.daily_trend(marts.daily_borough_summary(staged(spark, folder)))
     return models.daily_volume_forecast(trend)
+
+
+def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.hotspot_clusters(staged(spark, folder))
