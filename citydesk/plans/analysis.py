@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citydesk.operators import analytics, hotspots, marts, models, reports, sampling, sketches
+from citydesk.operators import analytics, clusters, hotspots, marts, models, reports, sampling, sketches
 from citydesk.operators.current_state import latest_versions
 from citydesk.operators.staging import stage_requests
 from citydesk.plans.common import materialize, population, raw, staged
@@ -92,3 +92,7 @@ def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots.hotspot_clusters(staged(spark, folder))
+
+
+def duplicate_request_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.duplicate_request_clusters(stage_requests(latest_versions(raw(spark, folder))))
