@@ -147,3 +147,57 @@ def measures_sql(keys_sql: str, *, with_p90: bool = True, extra_sql: str = "",
         " AS late_closed_request_share"
     )
     return f"SELECT {keys_sql}, " + ", ".join(parts)
+
+
+# Small building blocks used across profiles, checks and reports.
+
+
+def group_count(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
+    """Rows per key combination; NULL is a group of its own."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def filter_groups(agg: DataFrame, cond: Column) -> DataFrame:
+    """Keep aggregated groups meeting ``cond`` (a HAVING clause)."""
+    return agg.where(cond)
+
+
+def share_of_total(agg: DataFrame, count_col: str, out: str = "request_share", places: int = 4,
+                   scale: int = 1) -> DataFrame:
+    """``scale * count / total of count``, rounded half up, the total taken over all rows of ``agg``.
+
+    The total is a scalar subquery, so no row-level window or cross join is
+    needed and rows stay partitioned.
+    """
+    total = agg.select(F.sum(count_col)).scalar()
+    return agg.withColumn(out, ratio_half_up(F.col(count_col) * F.lit(scale), total, places))
+
+
+def percent_of_total(agg: DataFrame, count_col: str, out: str = "percent_of_rows") -> DataFrame:
+    """As ``share_of_total`` as a percentage to 2 places."""
+    return share_of_total(agg, count_col, out, places=2, scale=100)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return df.orderBy(*keys)
+
+
+def top_k(df: DataFrame, measure: str, k: int, tie_keys: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` rows with the largest ``measure``, ties broken by ``tie_keys`` ascending, NULL first.
+
+    Planned as a top-k sort that keeps ``k`` rows per task before merging.
+    """
+    order = [F.col(measure).desc()] + [F.col(c).asc_nulls_first() for c in tie_keys]
+    return df.orderBy(*order).limit(k)
+
+
+def union_tagged(named: dict[str, DataFrame], key_cols: dict[str, str], tag: str = "model_name",
+                 key: str = "grain_value", cols: Sequence[str] = ()) -> DataFrame:
+    """Stack several frames, each tagged with its name and its key cast to text."""
+    from functools import reduce
+
+    parts = [
+        df.select(F.lit(name).alias(tag), F.col(key_cols[name]).cast("string").alias(key), *cols)
+        for name, df in named.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

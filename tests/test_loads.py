@@ -165,3 +165,23 @@ def test_pages_neither_overlap_nor_skip(spark):
     positions = [r.position for p in pages for r in p]
     assert positions == list(range(1, 42))
     assert pages[0][0].unique_key is None
+
+
+def test_read_extract_lines_numbers_lines_per_file(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    # Made-up extract files, one large enough to span several read splits.
+    (folder / "extract_small.ndjson").write_text('{"unique_key": "1"}\n\n  \n{"unique_key": "2"}\n', encoding="utf-8")
+    big = "".join(json.dumps({"unique_key": str(i), "descriptor": "x" * 200}) + "\n" for i in range(3000))
+    (folder / "extract_big.ndjson").write_text(big, encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = ndjson.read_extract_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    small = sorted((r.line_no, r.line) for r in rows if r.file_name == "extract_small.ndjson")
+    assert small == [(1, '{"unique_key": "1"}'), (2, ""), (3, "  "), (4, '{"unique_key": "2"}')]
+    big_rows = sorted((r.line_no, r.line) for r in rows if r.file_name == "extract_big.ndjson")
+    assert [n for n, _ in big_rows] == list(range(1, 3001))
+    assert all(json.loads(line)["unique_key"] == str(n - 1) for n, line in big_rows)
