@@ -185,3 +185,21 @@ def test_read_extract_lines_numbers_lines_per_file(spark, tmp_path):
     big_rows = sorted((r.line_no, r.line) for r in rows if r.file_name == "extract_big.ndjson")
     assert [n for n, _ in big_rows] == list(range(1, 3001))
     assert all(json.loads(line)["unique_key"] == str(n - 1) for n, line in big_rows)
+
+
+def test_failed_write_keeps_previous_version(spark, tmp_path):
+    table = str(tmp_path / "t")
+    write_table(frame(spark, EDGE_ROWS[:3]), table, "truncate")
+    broken = frame(spark, EDGE_ROWS).withColumn("city", F.raise_error(F.lit("made-up failure")))
+    with pytest.raises(Exception):
+        write_table(broken, table, "truncate")
+    assert read_stored(spark, table).count() == 3
+
+
+def test_quarantine_accumulates_across_loads(spark, tmp_path):
+    root = str(tmp_path / "store")
+    file_loads.load_files(spark, lines_frame(spark, {"extract_b.ndjson": FILES["extract_b.ndjson"]}), root)
+    file_loads.load_files(spark, lines_frame(spark, {"extract_d.ndjson": FILES["extract_d.ndjson"]}), root)
+    file_loads.load_files(spark, lines_frame(spark, {"extract_d.ndjson": FILES["extract_d.ndjson"]}), root)
+    got = sorted((r.file_name, r.first_bad_line) for r in file_loads.quarantined_files(spark, root).collect())
+    assert got == [("extract_b.ndjson", 2), ("extract_d.ndjson", 1)]
