@@ -91,3 +91,32 @@ def read_days(spark: SparkSession, table: str, days: list[dt.date | None] | None
     return read_stored(spark, table, DAY_TABLE_SCHEMA, parts=keys).select(
         "created_day", *RAW_COLUMNS
     )
+
+
+# A day part with more data folders than this is rewritten as one folder.
+COMPACT_AFTER_FOLDERS = 8
+
+
+def compact_days(spark: SparkSession, table: str, days: list[dt.date | None] | None = None,
+                 max_folders: int = COMPACT_AFTER_FOLDERS) -> list[str]:
+    """Rewrite days whose parts hold many small data folders as one folder each.
+
+    Reads only those days, writes them once, and commits all rewritten days
+    in one new version; readers see either the old or the new folders.
+    Returns the day keys rewritten.
+    """
+    current = committed_version(spark, table)
+    if current is None:
+        return []
+    wanted = None if days is None else {day_key(d) for d in days}
+    crowded = [
+        k for k, folders in current["parts"].items()
+        if len(folders) > max_folders and (wanted is None or k in wanted) and not k.startswith("applied-")
+    ]
+    if not crowded:
+        return []
+    parsed = [None if k == UNDATED else dt.date.fromisoformat(k) for k in crowded]
+    rows = read_days(spark, table, parsed)
+    folder, _ = write_rows(rows, table, partition_by=["created_day"])
+    replace_parts(spark, table, {day_key(d): [_partition_dir(folder, d)] for d in parsed})
+    return crowded

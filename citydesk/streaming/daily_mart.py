@@ -32,6 +32,7 @@ def start_daily_mart(spark: SparkSession, source_dir: str, root: str, *, max_fil
             return
         days = daily.append_by_day(session, batch, raw_table)
         replace_parts(session, raw_table, {marker: []})
+        daily.compact_days(session, raw_table, days)
         dated = [d for d in days if d is not None]
         if dated:
             refresh_daily_mart(session, raw_table, mart_table, dated)

@@ -203,3 +203,13 @@ def test_quarantine_accumulates_across_loads(spark, tmp_path):
     file_loads.load_files(spark, lines_frame(spark, {"extract_d.ndjson": FILES["extract_d.ndjson"]}), root)
     got = sorted((r.file_name, r.first_bad_line) for r in file_loads.quarantined_files(spark, root).collect())
     assert got == [("extract_b.ndjson", 2), ("extract_d.ndjson", 1)]
+
+
+def test_compaction_keeps_rows(spark, tmp_path):
+    table = str(tmp_path / "by_day")
+    for i in range(5):
+        daily.append_by_day(spark, frame(spark, EDGE_ROWS), table)
+    before = spark_rows(daily.read_days(spark, table))
+    assert daily.compact_days(spark, table, max_folders=3) == ["2026-01-01", "2026-03-08", "undated"]
+    assert spark_rows(daily.read_days(spark, table)) == before
+    assert daily.compact_days(spark, table, max_folders=3) == []
