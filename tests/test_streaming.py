@@ -83,3 +83,24 @@ def test_hourly_counts_drop_late_rows(spark, tmp_path):
     got = {(r.created_hour.hour, r.request_count, r.late_rows_dropped) for r in hourly.hourly_counts(spark, root).collect()}
     assert got == {(10, 2, 1)}
     assert [r.unique_key for r in hourly.late_rows(spark, root).collect()] == ["3"]
+
+
+def test_day_state_reproduces_the_mart(spark, data_root):
+    from citydesk.operators.day_state import day_state, mart_from_state, merge_states
+    from citydesk.sources.tables import read_raw_requests
+
+    raw = read_raw_requests(spark, f"{data_root}/sf0.001")
+    stg = stage_requests(raw)
+    halves = raw.randomSplit([0.5, 0.5], seed=3)
+    merged = merge_states(*[day_state(stage_requests(h)) for h in halves])
+    assert spark_rows(mart_from_state(merged)) == spark_rows(daily_borough_summary(stg))
+    assert spark_rows(mart_from_state(day_state(stg))) == spark_rows(daily_borough_summary(stg))
+
+
+def test_daily_mart_batch_replay_is_ignored(spark, tmp_path):
+    root = str(tmp_path / "out")
+    batch = frame(spark, EDGE_ROWS)
+    daily_mart.apply_batch(spark, batch, 0, root)
+    daily_mart.apply_batch(spark, batch, 0, root)
+    want = daily_borough_summary(stage_requests(batch))
+    assert spark_rows(daily_mart.current_mart(spark, root)) == spark_rows(want)
