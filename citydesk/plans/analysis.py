@@ -96,3 +96,11 @@ def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_request_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.duplicate_request_clusters(stage_requests(latest_versions(raw(spark, folder))))
+
+
+def descriptor_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.descriptor_summary(staged(spark, folder))
+
+
+def agency_deadline_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.agency_deadline_compliance(staged(spark, folder))
