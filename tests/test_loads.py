@@ -213,3 +213,20 @@ def test_compaction_keeps_rows(spark, tmp_path):
     assert daily.compact_days(spark, table, max_folders=3) == ["2026-01-01", "2026-03-08", "undated"]
     assert spark_rows(daily.read_days(spark, table)) == before
     assert daily.compact_days(spark, table, max_folders=3) == []
+
+
+def test_merge_rewrites_only_touched_key_ranges(spark, tmp_path):
+    state = str(tmp_path / "state")
+    # Made-up sequential request numbers spanning five key ranges.
+    base = spark.range(0, 500_000, 997).select(
+        F.format_string("%d", F.col("id")).alias("unique_key"), F.lit("2026-01-01T00:00:00+00:00").alias("ingested_at")
+    )
+    full = base.select(*[F.col(c) if c in ("unique_key", "ingested_at") else F.lit(None).cast("string").alias(c)
+                         for c in RAW_COLUMNS])
+    assert merge_into_state(spark, full, state) == 5
+    recent = full.where(F.col("unique_key").cast("long") > 450_000).withColumn(
+        "ingested_at", F.lit("2026-02-01T00:00:00+00:00"))
+    assert merge_into_state(spark, recent, state) == 1
+    out = read_state(spark, state)
+    assert out.count() == full.count()
+    assert out.where(F.col("ingested_at") == "2026-02-01T00:00:00+00:00").count() == recent.count()
