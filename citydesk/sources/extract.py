@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def stamp_ingested_at(df: DataFrame, at: str | None = None) -> DataFrame:
     Taken once per run, so a retried task writes the same value.
     """
     if at is None:
-        at = datetime.utcnow().replace(microsecond=0).isoformat() + "+00:00"
+        at = datetime.now(timezone.utc).replace(microsecond=0).isoformat()
     return df.withColumn("ingested_at", F.lit(at))
 
 
