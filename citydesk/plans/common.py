@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.operators.marts import build_marts
 from citydesk.operators.staging import stage_requests
+from citydesk.sources.tables import materialize as store_once
 from citydesk.sources.tables import read_raw_requests, read_table
 
 
@@ -18,12 +19,8 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and continue from there.
-
-    Cuts lineage so later jobs read the stored rows instead of recomputing
-    them, and survives the loss of the executors that computed them.
-    """
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into the shared work folder and continue from the stored rows."""
+    return store_once(df)
 
 
 # Staging columns the marts and the staging tests read. Persisting only

@@ -216,3 +216,16 @@ def add_parts(spark: SparkSession, table: str, new_parts: dict[str, list[str]])
     for key, folders in new_parts.items():
         parts[key] = parts.get(key, []) + list(folders)
     return commit_parts(spark, table, parts, current)
+
+
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Compute ``df`` once into Parquet under the shared work root and continue from there.
+
+    Cuts lineage (later jobs read the stored rows instead of recomputing
+    them) and survives the loss of the executors that computed them. Unlike
+    an unpersisted ``checkpoint()``, the plan runs once, and readers get
+    columnar files with pruning.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citydesk.operators.day_state import STATE_SCHEMA, day_state, mart_from_state, merge_states
 from citydesk.operators.staging import stage_requests
 from citydesk.plans.loads import MART_COLUMNS
-from citydesk.sources.tables import committed_version, read_stored, replace_parts, write_rows
+from citydesk.sources.tables import committed_version, materialize, read_stored, replace_parts, write_rows
 from citydesk.streaming.common import checkpoint_dir, read_arrivals, run_to_end
 
 MART_SCHEMA = (
@@ -40,7 +40,7 @@ def apply_batch(session: SparkSession, batch: DataFrame, batch_id: int, root: st
     state_table = os.path.join(root, "day_state")
     mart_table = os.path.join(root, "daily_borough_summary")
     marker = f"applied-batch-{batch_id}"
-    delta = day_state(stage_requests(batch)).checkpoint(eager=True)
+    delta = materialize(day_state(stage_requests(batch)))
     days = sorted(r.created_date for r in delta.select("created_date").distinct().collect())
     if not days:
         return
