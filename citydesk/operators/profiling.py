@@ -439,3 +439,113 @@ SELECT column_name, count(value)::BIGINT AS non_null_count,
   min(length(value))::BIGINT AS min_length, max(length(value))::BIGINT AS max_length
 FROM u GROUP BY column_name
 """
+
+
+# One-pass profiling: the single-row profiles share one aggregation.
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _with_duplicates(df: DataFrame) -> DataFrame:
+    return df.withColumn("duplicate_unique_key_rows", F.col("total_rows") - F.col("distinct_unique_keys"))
+
+
+def _closure_finish(df: DataFrame) -> DataFrame:
+    return df.select(
+        F.col("n").alias("closed_records_with_valid_dates"),
+        hours_to_days(F.col("mn")).alias("min_days_to_close"),
+        hours_to_days(F.col("q25")).alias("p25_days_to_close"),
+        hours_to_days(F.col("q50")).alias("median_days_to_close"),
+        hours_to_days(F.col("q75")).alias("p75_days_to_close"),
+        hours_to_days(F.col("q90")).alias("p90_days_to_close"),
+        hours_to_days(F.col("mx")).alias("max_days_to_close"),
+    )
+
+
+def single_row_profile_specs() -> dict[str, tuple[list[tuple[str, Column]], object]]:
+    """Per single-row profile: its aggregations as (name, expression) and its finishing step.
+
+    Expressions read the raw columns plus ``_h``, the whole closing hours of
+    rows whose creation and closing times parse and are in order.
+    """
+    created = parse_datetime(F.col("created_date"))
+    closed = parse_datetime(F.col("closed_date"))
+    due = parse_datetime(F.col("due_date"))
+    lat_t, lon_t = F.col("latitude"), F.col("longitude")
+    lat, lon = parse_double(lat_t), parse_double(lon_t)
+    outside = lat.isNotNull() & lon.isNotNull() & (
+        outside_box(lat, LAT_MIN, LAT_MAX) | outside_box(lon, LON_MIN, LON_MAX)
+    )
+    rows = F.count(F.lit(1))
+    return {
+        "raw_load_summary": ([
+            ("total_rows", rows),
+            ("distinct_unique_keys", F.count_distinct("unique_key")),
+            ("min_created_date", F.min("created_date")),
+            ("max_created_date", F.max("created_date")),
+            ("rows_missing_closed_date", _count_if(F.col("closed_date").isNull())),
+            ("rows_missing_coordinates", _count_if(lat_t.isNull() | lon_t.isNull())),
+        ], _keep),
+        "key_uniqueness": ([
+            ("total_rows", rows),
+            ("distinct_unique_keys", F.count_distinct("unique_key")),
+        ], _with_duplicates),
+        "date_coverage": ([
+            ("min_created_datetime", F.min(created)),
+            ("max_created_datetime", F.max(created)),
+            ("total_rows", rows),
+            ("rows_missing_created_date", _count_if(F.col("created_date").isNull())),
+            ("rows_with_unparseable_created_date", _count_if(_unparseable(F.col("created_date"), created))),
+        ], _keep),
+        "missingness_profile": (
+            [("total_rows", rows)] + [(f"missing_{c}", F.count_if(is_missing(F.col(c)))) for c in MISSINGNESS_COLUMNS],
+            _keep,
+        ),
+        "date_logic_checks": ([
+            ("total_rows", rows),
+            ("unparseable_created_date", _count_if(_unparseable(F.col("created_date"), created))),
+            ("unparseable_closed_date", _count_if(_unparseable(F.col("closed_date"), closed))),
+            ("unparseable_due_date", _count_if(_unparseable(F.col("due_date"), due))),
+            ("closed_before_created", _count_if(closed < created)),
+            ("due_before_created", _count_if(due < created)),
+        ], _keep),
+        "closure_time_summary": ([
+            ("n", F.count("_h")),
+            ("mn", F.min("_h")),
+            ("q25", quantile_disc("_h", 0.25)),
+            ("q50", quantile_disc("_h", 0.5)),
+            ("q75", quantile_disc("_h", 0.75)),
+            ("q90", quantile_disc("_h", 0.9)),
+            ("mx", F.max("_h")),
+        ], _closure_finish),
+        "coordinate_sanity": ([
+            ("total_rows", rows),
+            ("missing_latitude", F.count_if(is_missing(lat_t))),
+            ("missing_longitude", F.count_if(is_missing(lon_t))),
+            ("unparseable_latitude", _count_if(_unparseable(lat_t, lat))),
+            ("unparseable_longitude", _count_if(_unparseable(lon_t, lon))),
+            ("coordinates_outside_rough_bounds", _count_if(outside)),
+        ], _keep),
+    }
+
+
+def single_pass_profiles(raw: DataFrame, store=None) -> dict[str, DataFrame]:
+    """The single-row raw profiles from one scan and one aggregation.
+
+    All profiles' aggregations run together over one read of the raw table
+    (shared expressions such as the parsed times are computed once per row);
+    the one aggregated row is stored with ``store`` (when given) and each
+    profile is selected from it.
+    """
+    hours = close_hours(parse_datetime(F.col("closed_date")), parse_datetime(F.col("created_date")))
+    specs = single_row_profile_specs()
+    aggs = [expr.alias(f"{name}__{col}") for name, (cols, _) in specs.items() for col, expr in cols]
+    row = raw.withColumn("_h", hours).agg(*aggs)
+    if store is not None:
+        row = store(row)
+    out = {}
+    for name, (cols, finish) in specs.items():
+        out[name] = finish(row.select(*[F.col(f"{name}__{col}").alias(col) for col, _ in cols]))
+    return out

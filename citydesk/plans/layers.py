@@ -14,7 +14,7 @@ from citydesk.operators.staging import stage_requests
 from citydesk.plans.common import extract_lines, narrow_staging, raw
 from citydesk.schema import RAW_COLUMNS, RAW_SCHEMA
 from citydesk.sources import file_loads
-from citydesk.sources.tables import committed_version, new_work_dir, read_stored, stored_folders, write_table
+from citydesk.sources.tables import committed_version, materialize, new_work_dir, read_stored, stored_folders, write_table
 
 LAYERS = ("raw", "staging", "marts")
 
@@ -96,11 +96,11 @@ def _as_text(df: DataFrame) -> DataFrame:
 def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the raw profile suite, store each profile, and return all measures as text."""
     root = new_work_dir(spark, "quality-report")
-    r = raw(spark, folder)
+    profiles = profiling.single_pass_profiles(raw(spark, folder), store=materialize)
     parts = []
-    for name, profile in REPORT_PROFILES.items():
+    for name in REPORT_PROFILES:
         path = os.path.join(root, name)
-        write_table(profile(r), path, "truncate")
+        write_table(profiles[name], path, "truncate")
         parts.append(_as_text(read_stored(spark, path)).select(F.lit(name).alias("profile"), "measure", "value"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.operators import checks, marts, profiling, reports
 from citydesk.plans.common import build_marts_once, raw, staged, stored_marts
+from citydesk.sources.tables import new_work_dir, read_stored, write_table
 
 
 def stage_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +142,12 @@ def mart_invariants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """All 27 data tests; the report is stored in the shared work folder and read back."""
     stg, stored = build_marts_once(staged(spark, folder))
-    return checks.run_data_tests(raw(spark, folder), stg, stored)
+    report = checks.run_data_tests(raw(spark, folder), stg, stored)
+    path = os.path.join(new_work_dir(spark, "data-tests"), "test_report")
+    write_table(report, path, "truncate")
+    return read_stored(spark, path)
 
 
 # Dashboard queries.

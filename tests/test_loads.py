@@ -230,3 +230,18 @@ def test_merge_rewrites_only_touched_key_ranges(spark, tmp_path):
     out = read_state(spark, state)
     assert out.count() == full.count()
     assert out.where(F.col("ingested_at") == "2026-02-01T00:00:00+00:00").count() == recent.count()
+
+
+def test_quarantine_and_clean_rows_add_up(spark):
+    from citydesk.operators.quarantine import split_quarantine
+
+    rows = EDGE_ROWS + [request(unique_key=" ", created_date="2026-01-01T00:00:00", latitude="40.7", longitude="-73.9")]
+    raw = frame(spark, rows)
+    bad, clean = split_quarantine(raw)
+    bad_rows = {r.unique_key: r.reasons for r in bad.collect()}
+    assert bad.count() + clean.count() == raw.count()
+    assert bad_rows[" "] == ["null_key"]
+    assert bad_rows["8"] == ["bad_coordinates", "closed_before_created"]
+    assert bad_rows["9"] == ["bad_created"]
+    assert bad_rows["7"] == ["bad_closed", "bad_coordinates"]
+    assert [r.unique_key for r in clean.collect()] == ["1", "2", "3"]
