@@ -104,3 +104,11 @@ def descriptor_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def agency_deadline_compliance(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.agency_deadline_compliance(staged(spark, folder))
+
+
+def reopened_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.reopened_requests(raw(spark, folder))
+
+
+def channel_mix_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.channel_mix_by_borough(staged(spark, folder))
