@@ -165,6 +165,7 @@ def refresh_daily_mart(spark: SparkSession, raw_table: str, mart_table: str, day
     stored = mart.withColumn("mart_day", F.col("created_date"))
     folder, _ = write_rows(stored, mart_table, partition_by=["mart_day"])
     if days is None:
+        # One value per calendar day: bounded by the calendar, not by rows.
         days = [r.created_date for r in mart.select("created_date").distinct().collect()]
     replace_parts(
         spark,

@@ -41,6 +41,7 @@ def apply_batch(session: SparkSession, batch: DataFrame, batch_id: int, root: st
     mart_table = os.path.join(root, "daily_borough_summary")
     marker = f"applied-batch-{batch_id}"
     delta = materialize(day_state(stage_requests(batch)))
+    # The batch's creation days: bounded by the calendar, not by rows.
     days = sorted(r.created_date for r in delta.select("created_date").distinct().collect())
     if not days:
         return
