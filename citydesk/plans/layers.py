@@ -25,11 +25,23 @@ def ensure_layers(spark: SparkSession, root: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{location}'")
 
 
-def publish_table(spark: SparkSession, name: str, table_path: str) -> None:
-    """Point catalog table ``name`` at the newest committed data of a stored table."""
+def publish_table(spark: SparkSession, name: str, table_path: str, schema, partition_by: list[str] = ()) -> None:
+    """Point catalog table ``name`` at the newest committed data of a stored table.
+
+    The schema is declared, never inferred, so an empty mart publishes too.
+    """
     folders = stored_folders(committed_version(spark, table_path))
+    location = os.path.join(table_path, folders[-1])
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=os.path.join(table_path, folders[-1]), source="parquet")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{partitioned} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+# Marts stored partitioned by creation date, so date-range slices read only their days.
+DATE_PARTITIONED = {"daily_borough_summary", "hourly_complaint_summary", "daily_geography_complaint_summary"}
 
 
 def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -45,9 +57,12 @@ def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, Dat
     stored = {}
     for name in MART_NAMES:
         path = os.path.join(root, "marts.db", name)
-        write_table(MART_BUILDERS[name](inputs), path, "truncate")
-        publish_table(spark, f"marts.{name}", path)
-        stored[name] = read_stored(spark, path)
+        mart = MART_BUILDERS[name](inputs)
+        by_date = name in DATE_PARTITIONED
+        partition_by = ["created_date"] if by_date else []
+        write_table(mart, path, "truncate", partition_by=partition_by or None)
+        publish_table(spark, f"marts.{name}", path, mart.schema, partition_by)
+        stored[name] = read_stored(spark, path, mart.schema).select(*mart.columns)
     return stored
 
 

@@ -180,12 +180,14 @@ def write_rows(df: DataFrame, table: str, partition_by: list[str] | None = None)
     return folder, int(obs.get["rows"])
 
 
-def write_table(df: DataFrame, table: str, mode: str = "truncate") -> int:
+def write_table(df: DataFrame, table: str, mode: str = "truncate", partition_by: list[str] | None = None) -> int:
     """Write rows to a stored table and return the number of rows written.
 
     ``truncate`` replaces the rows, ``append`` adds to them without
     deduplicating, ``empty`` fails when the table already holds rows (an
-    absent or empty table is fine). The table is created when absent.
+    absent or empty table is fine). The table is created when absent. With
+    ``partition_by`` each write's folder is laid out by those columns, so
+    readers filtering on them prune whole folders.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
@@ -194,7 +196,13 @@ def write_table(df: DataFrame, table: str, mode: str = "truncate") -> int:
     if mode == "empty" and stored_folders(current):
         if not read_stored(spark, table).isEmpty():
             raise TableNotEmptyError(f"table {table} already holds rows")
-    folder, rows = write_rows(df, table)
+    folder = f"data-{uuid.uuid4().hex}"
+    obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(os.path.join(table, folder))
+    rows = int(obs.get["rows"])
     parts = {} if (mode == "truncate" or current is None) else dict(current["parts"])
     parts[WHOLE] = parts.get(WHOLE, []) + [folder]
     commit_parts(spark, table, parts, current)

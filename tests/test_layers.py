@@ -1,8 +1,6 @@
-import os
-
 from citydesk.operators import profiling
 from citydesk.plans import layers
-from citydesk.sources.tables import read_raw_requests, read_stored
+from citydesk.sources.tables import read_raw_requests
 from helpers import spark_rows
 from test_loads import FILES, lines_frame
 
@@ -11,9 +9,9 @@ def test_nightly_run_twice_gives_same_tables(spark, tmp_path):
     root = str(tmp_path / "nightly")
     lines = lines_frame(spark, FILES)
     first = spark_rows(layers.nightly_run(spark, lines, root))
-    marts_first = spark_rows(read_stored(spark, os.path.join(root, "marts.db", "daily_borough_summary")))
+    marts_first = spark_rows(spark.table("marts.daily_borough_summary"))
     second = spark_rows(layers.nightly_run(spark, lines, root))
-    marts_second = spark_rows(read_stored(spark, os.path.join(root, "marts.db", "daily_borough_summary")))
+    marts_second = spark_rows(spark.table("marts.daily_borough_summary"))
     assert first == second and marts_first == marts_second
     assert len(first) == 27
     assert spark.catalog.tableExists("marts.daily_borough_summary")
@@ -37,3 +35,24 @@ def test_quality_report_matches_each_profile(spark, data_root):
                 assert got == str(value)
     assert len(report) == 49
     assert profiling.MISSINGNESS_COLUMNS[0] == "unique_key"
+
+
+def test_published_date_marts_prune_partitions(spark, data_root, tmp_path):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path / "layers")
+    raw = read_raw_requests(spark, f"{data_root}/sf0.001")
+    stored = layers.publish_marts(spark, raw, root)
+    table = spark.table("marts.daily_geography_complaint_summary")
+    assert table.columns[0] == "created_date" or "created_date" in table.columns
+    sliced = table.where(F.col("created_date").between("2026-02-01", "2026-02-14"))
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        sliced.explain("formatted")
+    assert "PartitionFilters: [isnotnull(created_date" in buffer.getvalue()
+    assert sliced.count() == stored["daily_geography_complaint_summary"].where(
+        F.col("created_date").between("2026-02-01", "2026-02-14")).count()
+    assert stored["daily_borough_summary"].columns[:2] == ["created_date", "borough"]
