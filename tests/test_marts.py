@@ -54,3 +54,26 @@ def test_mart_columns(ctx):
     assert len(M.daily_geography_complaint_summary(stg).columns) == 17
     assert len(M.agency_performance(stg).columns) == 15
     assert len(M.complaint_type_summary(stg).columns) == 14
+
+
+def test_summary_with_one_key_holding_a_third_of_rows(spark):
+    import numpy as np
+
+    from rows import frame, request
+
+    # Made-up rows: one borough holds a third of all requests.
+    rows = []
+    for i in range(3000):
+        borough = "HOT" if i % 3 == 0 else f"B{i % 50}"
+        hours = (i * 7) % 500
+        day = 1 + hours // 24
+        rows.append(request(unique_key=str(i), created_date="2026-01-01T00:00:00",
+                            closed_date=f"2026-01-{day:02d}T{hours % 24:02d}:00:00", borough=borough,
+                            latitude="40.7", longitude="-73.9"))
+    stg = stage_requests(frame(spark, rows).repartition(16))
+    got = {r.borough: r for r in M.daily_borough_summary(stg).collect()}
+    hot = sorted(((i * 7) % 500) for i in range(0, 3000, 3))
+    n = len(hot)
+    assert got["HOT"].request_count == 1000
+    assert got["HOT"].median_days_to_close == round(hot[int(np.ceil(0.5 * n)) - 1] / 24 + 1e-12, 2)
+    assert got["HOT"].p90_days_to_close == round(hot[int(np.ceil(0.9 * n)) - 1] / 24 + 1e-12, 2)
