@@ -112,3 +112,7 @@ def reopened_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_mix_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.channel_mix_by_borough(staged(spark, folder))
+
+
+def resolution_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.resolution_outcome_summary(staged(spark, folder))
