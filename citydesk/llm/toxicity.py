@@ -30,6 +30,8 @@ DIMENSIONS = 8
 SAMPLE_PER_CLASS = 3000
 EPOCHS = 6
 BATCH = 64
+#: Occurrences that halve an n-gram's evidence, so that words met once or twice in training decide little.
+SHRINKAGE = 4
 #: Words a scoring task remembers; it starts afresh when there are more.
 REMEMBERED_WORDS = 400_000
 NO_EVIDENCE = -4.0
@@ -97,7 +99,8 @@ def train(texts: list[str | None], labels: list[int], seed: int = 7) -> np.ndarr
             step = 0.3 * grad_e[touched] / np.sqrt(seen_e[touched])
             embedding[touched] -= step[:, None] * softmax
             softmax -= 0.1 * grad_s / np.sqrt(seen_s)
-    return embedding @ softmax
+    support = np.bincount(flat, np.repeat(np.bincount(np.concatenate(docs), minlength=len(counts)), counts), BUCKETS)
+    return embedding @ softmax * support / (support + SHRINKAGE)
 
 
 def score_texts(model: np.ndarray, texts: pd.Series, known: dict[str, float]) -> np.ndarray:

@@ -108,8 +108,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     n = len(words) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    out = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
-        out *= BASE
-        out += words[k : k + n]
-    return mix(out)
+    up, down = _tables(len(words) + 1)
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[: len(words)], out=total[1:])
+    return mix((total[size:] - total[:n]) * down[:n])
