@@ -15,6 +15,8 @@ stays null; other columns are not read.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -32,15 +34,20 @@ GROUP_ITEMS = 20_000
 NEARLY_FULL = 4
 #: Rounds stop when one saves less than this share of the open sequences.
 LEAST_SAVING = 0.01
-#: Words a tokenising task remembers; it starts afresh when there are more.
-REMEMBERED_WORDS = 300_000
+#: Words a tokenising process remembers; it starts afresh when there are more.
+REMEMBERED_WORDS = 1_000_000
+
+
+#: A full stop or comma between a letter and white space: always a token of its own.
+CLOSING_MARK = re.compile(rb"(?<=[a-z])(?=[.,](?:\s|$))")
 
 
 class WordTokenizer:
     """Token ids of whole texts, remembering the ids of words met before.
 
-    The vocabulary never joins text across white space, so a text's ids are
-    those of its words in a row. Ids are kept as little-endian 32-bit numbers.
+    The vocabulary ignores case and never joins text across white space, so a
+    text's ids are those of its words in a row. Ids are kept as little-endian
+    32-bit numbers.
     """
 
     def __init__(self, vocabulary: str):
@@ -50,16 +57,35 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode("utf-8").split()
-        new = list(set(words).difference(self.known))
-        if new:
+        raw = (text or "").encode("utf-8")
+        if b"<|" not in raw:  # special tokens are written so, and their case matters
+            raw = CLOSING_MARK.sub(b" ", raw.lower())
+        words = raw.split()
+        parts = list(map(self.known.get, words))
+        if None in parts:
+            missing = [i for i, ids in enumerate(parts) if ids is None]
+            new = self._encode_words({words[i] for i in missing})
+            for i in missing:
+                parts[i] = new[words[i]]
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-            for word, e in zip(new, encoded, strict=True):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
-        return b"".join(map(self.known.__getitem__, words))
+            self.known |= new
+        return b"".join(parts)
+
+    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
+        return {w: struct.pack(f"<{len(e.ids)}I", *e.ids) for w, e in zip(words, encoded, strict=True)}
+
+
+_TOKENIZERS: dict[str, WordTokenizer] = {}
+
+
+def shared_tokenizer(vocabulary: str) -> WordTokenizer:
+    """The process's tokenizer: tasks that follow each other in one worker share what it remembers."""
+    if vocabulary not in _TOKENIZERS:
+        _TOKENIZERS.clear()
+        _TOKENIZERS[vocabulary] = WordTokenizer(vocabulary)
+    return _TOKENIZERS[vocabulary]
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,7 +95,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = shared_tokenizer(vocabulary)
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"], strict=True):

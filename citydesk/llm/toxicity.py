@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -58,20 +59,21 @@ def train(texts: list[str | None], labels: list[int], seed: int = 7) -> np.ndarr
     """
     rng = np.random.default_rng(seed)
     index: dict[str, int] = {}
-    features: list[list[int]] = []
+    flat, sizes_of = array("i"), array("i")
     docs = []
     for text in texts:
         for word in (own := sorted(_words(text))):
             if word not in index:
-                index[word] = len(features)
-                features.append(word_features(word))
+                index[word] = len(sizes_of)
+                own_features = word_features(word)
+                flat.extend(own_features)
+                sizes_of.append(len(own_features))
         docs.append(np.array([index[w] for w in own], dtype=np.int64))
     target = np.array(labels, dtype=np.float64)
-    if not features or target.min() == target.max():
+    if not sizes_of or target.min() == target.max():
         return np.zeros(BUCKETS)
-    counts = np.array([len(f) for f in features])
+    flat, counts = np.array(flat), np.array(sizes_of)
     starts = np.cumsum(counts) - counts
-    flat = np.concatenate([np.array(f, dtype=np.int64) for f in features])
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     softmax = rng.normal(0, 1.0, DIMENSIONS)
     seen_e, seen_s = np.full(BUCKETS, 1e-8), 1e-8
@@ -118,14 +120,13 @@ def score_texts(model: np.ndarray, texts: pd.Series, known: dict[str, float]) ->
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str) -> pd.DataFrame:
     """At most ``SAMPLE_PER_CLASS`` texts of each label, the same ones in every run."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), "id"
-    )
-    parts = [
-        rows.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CLASS).toPandas()
-        for label in (0, 1)
+    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    chosen = [
+        marked.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CLASS) for label in (0, 1)
     ]
-    return pd.concat(parts, ignore_index=True)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The sample is at most 2 * SAMPLE_PER_CLASS ids, so sending it to every task is safe.
+    return texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").orderBy("id").toPandas()
 
 
 def toxicity_scorer(
