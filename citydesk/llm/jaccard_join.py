@@ -40,8 +40,11 @@ COORDINATES = 32
 TARGET_RECALL = 0.9999
 #: Sets that one task compares by brute force at a time.
 SMALL_BUCKET = 200
-#: Share of equal coordinates that makes two sets candidates, and one that lets a set leave a bucket with its pivot.
-CANDIDATE, CLOSE = 0.6, 0.9
+#: Share of equal coordinates that makes two sets of a small bucket candidates.
+CANDIDATE = 0.6
+#: The same for a set and the pivot of a large bucket, and the share from which the set leaves the bucket: whatever is
+#: similar to it is then a candidate of the pivot too (distances add up at most), so the two stay connected.
+PIVOT_CANDIDATE, CLOSE = 0.5, 0.75
 #: Sets per side of a block of exact comparisons.
 BLOCK = 1000
 #: Shingles compared at a time within a block.
@@ -144,7 +147,7 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
             large.join(pivots, "path").withColumn("agreement", _agreement("coords", "pivot_coords")), "buckets"
         )
         links.append(
-            compared.filter((F.col("agreement") >= CANDIDATE) & (F.col("node") != F.col("pivot"))).select(
+            compared.filter((F.col("agreement") >= PIVOT_CANDIDATE) & (F.col("node") != F.col("pivot"))).select(
                 F.col("node").alias("a"), F.col("pivot").alias("b")
             )
         )
