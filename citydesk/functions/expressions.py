@@ -16,11 +16,11 @@ WHITESPACE = " \t\n\r\x0b\x0c"
 # A wall-clock time as the source writes it: date, 'T', 24-hour time with
 # seconds and an optional fraction. Anything else does not parse.
 DATETIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
 )
 
 # A decimal number with an optional exponent, or NaN.
-NUMBER_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))$"
+NUMBER_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))\z"
 
 
 def _col(c: Column | str) -> Column:

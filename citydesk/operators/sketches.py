@@ -7,9 +7,6 @@ counts, and per-partition top-k counter summaries for heavy hitters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +17,6 @@ from citydesk.operators.staging import filter_dated
 KLL_K = 1000
 # HLL log2 of buckets: relative standard error about 0.8% at 14.
 HLL_LG_K = 14
-# Counters kept per partition for heavy hitters: count error at most N / (k + 1).
-HEAVY_HITTER_COUNTERS = 2000
 
 
 def approx_duration_quantiles(stg: DataFrame, probs=(0.25, 0.5, 0.75, 0.9)) -> DataFrame:
@@ -57,35 +52,16 @@ def approx_distinct_keys_by_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def _top_counts(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for pdf in batches:
-            vc = pdf["value"].value_counts(dropna=False)
-            for value, n in vc.items():
-                key = None if pd.isna(value) else value
-                counts[key] = counts.get(key, 0) + int(n)
-        top = sorted(counts.items(), key=lambda kv: -kv[1])[:k]
-        yield pd.DataFrame({"value": [v for v, _ in top], "n": [n for _, n in top]})
-
-    return summarise
-
+def top_values(df: DataFrame, col: str, share: float = 0.01) -> DataFrame:
+    """Values holding at least ``share`` of rows, with their counts.
 
-def approx_top_values(df: DataFrame, col: str, share: float = 0.01, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Values holding at least ``share`` of rows, with counts that are never over the truth.
-
-    Each partition keeps its ``k`` largest exact counts; summing them
-    undercounts a value by at most N / (k + 1). Values whose summed count
-    reaches ``share * N`` minus that bound are reported.
+    Counts are summed in each task before the shuffle, so every value is
+    counted in full and a very common one costs one row per task.
     """
-    summaries = df.select(F.col(col).cast("string").alias("value")).mapInPandas(
-        _top_counts(k), "value string, n long"
-    )
-    merged = summaries.groupBy("value").agg(F.sum("n").cast("long").alias("estimated_count"))
+    counts = df.groupBy(F.col(col).cast("string").alias(col)).agg(F.count(F.lit(1)).alias("estimated_count"))
     total = df.select(F.count(F.lit(1))).scalar()
-    threshold = total * F.lit(share) - total / F.lit(float(k + 1))
-    return merged.where(F.col("estimated_count") >= threshold).withColumnRenamed("value", col)
+    return counts.where(F.col("estimated_count") >= total * F.lit(share))
 
 
 def approx_top_complaint_types(raw: DataFrame) -> DataFrame:
-    return approx_top_values(raw, "complaint_type").select("complaint_type", "estimated_count")
+    return top_values(raw, "complaint_type").select("complaint_type", "estimated_count")

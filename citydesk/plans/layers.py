@@ -12,7 +12,7 @@ from citydesk.operators import checks, profiling
 from citydesk.operators.marts import MART_BUILDERS, MART_NAMES
 from citydesk.operators.staging import stage_requests
 from citydesk.plans.common import extract_lines, narrow_staging, raw
-from citydesk.schema import RAW_COLUMNS, RAW_SCHEMA
+from citydesk.schema import RAW_COLUMNS
 from citydesk.sources import file_loads
 from citydesk.sources.tables import committed_version, materialize, new_work_dir, read_stored, stored_folders, write_table
 
@@ -45,24 +45,26 @@ DATE_PARTITIONED = {"daily_borough_summary", "hourly_complaint_summary", "daily_
 
 
 def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Stage ``r`` once, write each mart fully, then publish it; return the stored marts.
+    """Stage ``r`` once, write all marts, then publish them; return the stored marts.
 
-    A mart is written to a new folder and only then swapped into the
-    catalog, so a mart that fails leaves its previous table in place.
+    Marts are swapped into the catalog only when the last one is complete, so
+    one that fails leaves all previous tables in place.
     """
     ensure_layers(spark, root)
     stg = stage_requests(r)
     stg.createOrReplaceTempView("staging_requests")
     inputs = narrow_staging(stg)
-    stored = {}
+    stored, written = {}, {}
     for name in MART_NAMES:
         path = os.path.join(root, "marts.db", name)
         mart = MART_BUILDERS[name](inputs)
         by_date = name in DATE_PARTITIONED
         partition_by = ["created_date"] if by_date else []
         write_table(mart, path, "truncate", partition_by=partition_by or None)
-        publish_table(spark, f"marts.{name}", path, mart.schema, partition_by)
+        written[name] = (path, mart.schema, partition_by)
         stored[name] = read_stored(spark, path, mart.schema).select(*mart.columns)
+    for name, place in written.items():
+        publish_table(spark, f"marts.{name}", *place)
     return stored
 
 
@@ -70,12 +72,7 @@ def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staging and the five marts in their layers; one row per mart with its totals."""
     root = new_work_dir(spark, "layers")
     ensure_layers(spark, root)
-    spark.sql("DROP TABLE IF EXISTS raw.request_extract")
-    spark.catalog.createTable(
-        "raw.request_extract", path=os.path.join(folder, "request_extract.parquet"),
-        source="parquet", schema=RAW_SCHEMA,
-    )
-    stored = publish_marts(spark, spark.table("raw.request_extract"), root)
+    stored = publish_marts(spark, raw(spark, folder), root)
     return reduce(
         DataFrame.unionByName,
         [

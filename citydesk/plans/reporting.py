@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.operators import checks, marts, profiling, reports
 from citydesk.plans.common import build_marts_once, raw, staged, stored_marts
-from citydesk.sources.tables import new_work_dir, read_stored, write_table
+from citydesk.sources.tables import new_work_dir, read_stored, read_table, write_table
 
 
 def stage_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.schema_listing(spark, raw(spark, folder))
+    return profiling.schema_listing(spark, read_table(spark, folder, "request_extract"))
 
 
 def date_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,13 @@
 A row's lateness is its ingest instant minus its creation time read as UTC.
 Rows more than 72 hours late go to a side output and are counted per hour;
 the others are deduplicated per (hour, request) by a stateful operator whose
-state is bounded by an event-time watermark on the creation hour, then
-counted. Per-batch counts are stored one part per batch id, so a replayed
+state is bounded by a watermark on the ingest time, then counted. Per-batch counts are stored one part per batch id, so a replayed
 batch replaces its own part; the final count of an hour is the sum of parts.
 
-The watermark trails the newest creation hour by 73 hours (the limit plus
-the hour cut), so when rows arrive in ingest order no row within the limit
-is ever behind it.
+The watermark trails the newest ingest time by 73 hours (the limit plus the
+hour cut). Creation times do not move it, so a row dated far in the future
+cannot make later rows late; repeats of such a row count once as long as they
+arrive within the limit of each other.
 """
 
 from __future__ import annotations
@@ -69,9 +69,10 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, root: str, *, max_
     rows = classify(read_arrivals(spark, source_dir, max_files=max_files))
     kept = (
         rows.where(F.col("_ingested").isNotNull() & ~F.col("late"))
-        .withColumn("_event", utc_instant(F.col("created_hour")))
+        # The watermark follows ingest times: a row dated far in the future cannot make later rows late.
+        .withColumn("_event", utc_instant(F.col("_ingested")))
         .withWatermark("_event", f"{LATENESS_LIMIT_HOURS + 1} hours")
-        .dropDuplicates(["_event", "created_hour", "unique_key"])
+        .dropDuplicatesWithinWatermark(["created_hour", "unique_key"])
     )
     late = rows.where(F.col("late"))
     kept_q = (

@@ -72,12 +72,12 @@ def test_heavy_hitters_bounds(raw):
         assert abs(est - truth[value]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_few_counters(spark):
+def test_top_values_are_counted_in_full(spark):
     # Made-up skewed column: one value holds a third of the rows.
     values = ["hot"] * 3000 + [f"v{i % 997}" for i in range(6000)]
     df = spark.createDataFrame([(v,) for v in values], "complaint_type string").repartition(8)
-    got = {r.complaint_type: r.estimated_count for r in sketches.approx_top_values(df, "complaint_type", 0.01, k=50).collect()}
-    assert abs(got["hot"] - 3000) <= 9000 / 51
+    got = {r.complaint_type: r.estimated_count for r in sketches.top_values(df, "complaint_type", 0.01).collect()}
+    assert got == {"hot": 3000}
 
 
 def test_stratified_sample_laws(raw):

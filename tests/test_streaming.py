@@ -85,6 +85,23 @@ def test_hourly_counts_drop_late_rows(spark, tmp_path):
     assert [r.unique_key for r in hourly.late_rows(spark, root).collect()] == ["3"]
 
 
+def test_future_dated_row_does_not_hide_later_rows(spark, tmp_path):
+    # Made-up requests: three daily batches, the first with a creation time decades ahead.
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    for day in (1, 2, 3):
+        rows = [
+            request(unique_key=f"{day}-{i}", created_date=f"2026-01-0{day}T10:15:00", ingested_at=f"2026-01-0{day}T12:00:00+00:00")
+            for i in range(4)
+        ]
+        if day == 1:
+            rows.append(request(unique_key="x", created_date="2062-01-01T00:00:00", ingested_at="2026-01-01T12:00:00+00:00"))
+        _arrive(frame(spark, rows), source, f"day{day}")
+        for q in hourly.start_hourly_counts(spark, source, root, max_files=1):
+            run_to_end(q)
+    got = {(str(r.created_hour)[:10], r.request_count) for r in hourly.hourly_counts(spark, root).collect()}
+    assert got == {("2026-01-01", 4), ("2026-01-02", 4), ("2026-01-03", 4), ("2062-01-01", 1)}
+
+
 def test_day_state_reproduces_the_mart(spark, data_root):
     from citydesk.operators.day_state import day_state, mart_from_state, merge_states
     from citydesk.sources.tables import read_raw_requests
