@@ -151,12 +151,12 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
                 F.col("node").alias("a"), F.col("pivot").alias("b")
             )
         )
-        # Two further coordinates each, so that a similar pair rarely parts in all branches.
+        # Two further coordinates for a set without a link, so that it rarely parts from a similar one in both. One is
+        # enough for a set linked to the pivot, and keeps a crowd of near copies from doubling at every level.
         steps = [(F.col("run") + runs + 2 * depth + k) % COORDINATES for k in range(2)]
         branches = [F.xxhash64("path", step, F.get("coords", step)) for step in steps]
-        frontier = compared.filter(F.col("agreement") < CLOSE).select(
-            "node", "run", F.explode(F.array_distinct(F.array(*branches))).alias("path")
-        )
+        taken = F.when(F.col("agreement") >= PIVOT_CANDIDATE, F.array(branches[0])).otherwise(F.array(*branches))
+        frontier = compared.filter(F.col("agreement") < CLOSE).select("node", "run", F.explode(taken).alias("path"))
         depth += 1
     found = links[0]
     for more in links[1:]:
