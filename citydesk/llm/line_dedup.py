@@ -40,6 +40,9 @@ TASK_LINES = 100_000
 SECOND = np.uint64(0xD6E8FEB86659FD93)
 NOT_WORD = re.compile(r"[\W_]+")
 DIGIT = re.compile(r"\d")
+#: For every byte its eight bits as bytes of their own, in one integer, so that up to ``MOST_VOTES`` can be added at once.
+BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
+MOST_VOTES = 255
 
 LINE = "struct<no:int,key:long,high:long,low:long>"
 
@@ -49,6 +52,14 @@ def normalize_line(line: str) -> str:
     return DIGIT.sub("0", NOT_WORD.sub(" ", line.lower())).strip()
 
 
+def _votes(hashes: np.ndarray, place: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """How many hashes of each line have each of the 64 bits set; ``place`` numbers the words of a line."""
+    parts = np.flatnonzero(place % MOST_VOTES == 0)
+    octets = hashes.view(np.uint8).reshape(-1, 8)
+    added = [np.add.reduceat(BITS[octets[:, i]], parts).view(np.uint8).reshape(-1, 8) for i in range(8)]
+    return np.add.reduceat(np.concatenate(added, axis=1), np.searchsorted(parts, begin), axis=0, dtype=np.int32)
+
+
 def simhashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(key, SimHash as two 64-bit columns) of normalised lines; the key tells different lines apart."""
     keys, marks = np.zeros(len(lines), np.uint64), np.zeros((len(lines), 2), np.uint64)
@@ -61,9 +72,7 @@ def simhashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         place = np.arange(len(words)) - np.repeat(begin, sizes[filled])
         keys[first + filled] = np.add.reduceat(mix(words + mix(place.astype(np.uint64))), begin)
         for half, hashes in enumerate((words, mix(words ^ SECOND))):
-            bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-            votes = np.add.reduceat(bits, begin, axis=0, dtype=np.int32)
-            agreed = np.packbits(2 * votes > sizes[filled][:, None], axis=1)
+            agreed = np.packbits(2 * _votes(hashes, place, begin) > sizes[filled][:, None], axis=1)
             marks[first + filled, half] = agreed.view(np.uint64)[:, 0]
     return keys, marks
 
@@ -111,8 +120,8 @@ def _near_pairs(table: pd.DataFrame) -> pd.DataFrame:
         near = left[distance <= MOST_BITS]
         found.append(np.stack([key[near], key[near + apart]], axis=1))
         apart += 1
-    pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame(pairs, columns=["a", "b"])
+    pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
+    return pd.DataFrame(pairs, columns=["a", "b"]).drop_duplicates()
 
 
 def candidate_pairs(lines: DataFrame) -> DataFrame:
@@ -148,6 +157,17 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def near_equal(one: str, other: str) -> F.Column:
+    """Whether two lines are within ``MOST_EDITS`` of each other.
+
+    The distance is looked for up to a sixteenth of the edits allowed, then up to a quarter and up to all of them: its
+    cost grows with that bound, and most near-equal lines differ in few places.
+    """
+    most = f"cast(floor(greatest(length({one}), length({other})) * {MOST_EDITS}D) as int)"
+    within = [F.expr(f"levenshtein({one}, {other}, {most} div {part}) >= 0") for part in ("16", "4", "1")]
+    return F.expr(f"abs(length({one}) - length({other})) <= {most}") & (within[0] | within[1] | within[2])
+
+
 def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, text_key, n_lines and removed (numbers from 0 of the lines that go) of every document."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -175,9 +195,7 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
     )
-    most = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * MOST_EDITS).cast("int")
-    edits = F.levenshtein("line_a", "line_b")
-    close = both.filter((F.abs(F.length("line_a") - F.length("line_b")) <= most) & (edits <= most)).select("a", "b")
+    close = both.filter(near_equal("line_a", "line_b")).select("a", "b")
     groups = connected_components(close).withColumnsRenamed({"node": "key"})
     named = different.join(groups, "key", "left").select("key", "first", F.coalesce("component", "key").alias("line_group"))
     keepers = named.groupBy("line_group").agg(F.min("first").alias("kept"))
