@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.llm.batches import bound_batches
 from citydesk.llm.words import hash_words, shingle_hashes
 from citydesk.sources.tables import read_table
 
@@ -166,6 +167,7 @@ def leak_finder(index: ItemIndex, id_type: str) -> Callable:
 
 def leak_finders(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[Callable]:
     """One column function per part of the index."""
+    bound_batches(items.sparkSession)
     kind = items.schema[id_col].dataType.simpleString()
     return [leak_finder(part, kind) for part in index_parts(items, id_col, text_col)]
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.llm import boosted_trees
+from citydesk.llm.batches import bound_batches
 from citydesk.llm.training_pages import MAIN, make_pages
 from citydesk.sources.tables import read_table
 
@@ -276,6 +277,7 @@ def extract(model: list[boosted_trees.Tree], pages: list[str | None]) -> list[st
 
 def main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """The pages with a column text instead of their markup."""
+    bound_batches(pages.sparkSession)
     model = train()
 
     @F.pandas_udf("string")

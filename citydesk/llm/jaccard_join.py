@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.llm.batches import bound_batches
 from citydesk.llm.words import hash_words, mix, shingle_hashes
 from citydesk.operators.components import connected_components
 from citydesk.sources.tables import materialize, read_table
@@ -93,6 +94,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def sketch_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Shingle set, its 128-bit key and its sketch for every row, with a row number of its own."""
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {kind}, n_shingles long, key_a long, key_b long, coords array<int>, shingles binary"

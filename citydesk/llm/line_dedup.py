@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.llm.batches import bound_batches
 from citydesk.llm.words import hash_words, mix
 from citydesk.operators.components import connected_components
 from citydesk.sources.tables import materialize, read_table
@@ -170,6 +171,7 @@ def near_equal(one: str, other: str) -> F.Column:
 
 def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, text_key, n_lines and removed (numbers from 0 of the lines that go) of every document."""
+    bound_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.llm.batches import bound_batches
 from citydesk.sources.tables import materialize, read_table
 
 SEQUENCE_TOKENS = 2048
@@ -90,6 +91,7 @@ def shared_tokenizer(vocabulary: str) -> WordTokenizer:
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The pieces of every document: id, piece, start, length and the CRC-32 of its ids."""
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     step = 4 * SEQUENCE_TOKENS
 

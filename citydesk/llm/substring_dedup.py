@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.llm.batches import bound_batches
 from citydesk.llm.words import hash_words, mix, shingle_hashes
 from citydesk.sources.tables import materialize, read_table
 
@@ -198,6 +199,7 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, n_words, n_removed and kept_sha256 (of the kept words joined by spaces) of every document."""
+    bound_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     schema = f"id long, text_key long, n_words long, words_sha256 string, segments array<{SEGMENT}>"

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.llm.batches import bound_batches
 from citydesk.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -133,6 +134,7 @@ def toxicity_scorer(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> Callable:
     """A column function text -> score, trained on the labelled documents given."""
+    bound_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, label_col, id_col, text_col)
     model = train(sample["text"].tolist(), sample["label"].tolist())
 

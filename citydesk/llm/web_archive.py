@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.llm.batches import bound_batches
 from citydesk.sources.tables import materialize, new_work_dir, read_table
 
 REVISIT_BYTES = 1000
@@ -144,6 +145,7 @@ def archive_pages(
     pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
     """Write all pages to archives in ``folder`` (shared by all executors); one row per archive: path, records."""
+    bound_batches(pages.sparkSession)
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     empty = F.lit("")
     rows = pages.select(
