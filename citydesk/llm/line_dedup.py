@@ -18,8 +18,10 @@ text are one document; other columns are not read.
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterator
+from itertools import islice
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -36,21 +38,33 @@ MOST_EDITS = 0.1
 MOST_BITS = 16
 BLOCKS = 8
 BLOCK_LINES = 2000
+#: Close lines before it that a line is paired with at once, block by block; more are looked at only where they can still connect groups.
+PARTNERS = 2
 #: Lines that one task compares, block by block.
 TASK_LINES = 100_000
+#: Pairs that one task verifies.
+TASK_PAIRS = 5000
 SECOND = np.uint64(0xD6E8FEB86659FD93)
-NOT_WORD = re.compile(r"[\W_]+")
-DIGIT = re.compile(r"\d")
+#: For every character the one that stands for it: letters and line feeds themselves, any digit 0, all others a space.
+PLAIN = np.array([ord("0") if c.isdecimal() else ord(c) if c.isalnum() or c == "\n" else ord(" ") for c in map(chr, range(sys.maxunicode + 1))], np.uint32)
 #: For every byte its eight bits as bytes of their own, in one integer, so that up to ``MOST_VOTES`` can be added at once.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 MOST_VOTES = 255
 
-LINE = "struct<no:int,key:long,high:long,low:long>"
+LINE = "struct<no:int,key:long,high:long,low:long,size:int>"
 
 
-def normalize_line(line: str) -> str:
-    """The line in lower case, with single spaces for all but letters and digits, and 0 for every digit."""
-    return DIGIT.sub("0", NOT_WORD.sub(" ", line.lower())).strip()
+def plain_lines(text: str | None) -> list[str]:
+    """The lines of a text in lower case, with spaces for all but letters and digits, and 0 for every digit."""
+    if not text:
+        return []
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    return PLAIN[codes].tobytes().decode("utf-32-le", "surrogatepass").split("\n")
+
+
+def single_spaced(line: str) -> str:
+    """The line with one space between its words and none around them."""
+    return " ".join(line.split())
 
 
 def _votes(hashes: np.ndarray, place: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -61,11 +75,13 @@ def _votes(hashes: np.ndarray, place: np.ndarray, begin: np.ndarray) -> np.ndarr
     return np.add.reduceat(np.concatenate(added, axis=1), np.searchsorted(parts, begin), axis=0, dtype=np.int32)
 
 
-def simhashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(key, SimHash as two 64-bit columns) of normalised lines; the key tells different lines apart."""
+def simhashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, SimHash as two 64-bit columns, number of words) of normalised lines; the key tells different lines apart."""
     keys, marks = np.zeros(len(lines), np.uint64), np.zeros((len(lines), 2), np.uint64)
+    n_words = np.zeros(len(lines), np.int64)
     for first, words, bounds in hash_words(lines):
         sizes = np.diff(bounds)
+        n_words[first : first + len(sizes)] = sizes
         filled = np.flatnonzero(sizes)
         if not len(filled):
             continue
@@ -75,81 +91,100 @@ def simhashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         for half, hashes in enumerate((words, mix(words ^ SECOND))):
             agreed = np.packbits(2 * _votes(hashes, place, begin) > sizes[filled][:, None], axis=1)
             marks[first + filled, half] = agreed.view(np.uint64)[:, 0]
-    return keys, marks
+    return keys, marks, n_words
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        lines = [[normalize_line(x) for x in text.split("\n")] if text else [] for text in batch["text"]]
-        keys, marks = simhashes([x for own in lines for x in own])
-        keys, marks = keys.view(np.int64).tolist(), marks.view(np.int64).tolist()
-        out, at = [], 0
-        for own in lines:
-            out.append(
-                [
-                    {"no": i, "key": keys[at + i], "high": marks[at + i][0], "low": marks[at + i][1]}
-                    for i, line in enumerate(own)
-                    if line
-                ]
-            )
-            at += len(own)
+        texts = [plain_lines(text) for text in batch["text"]]
+        lines = [line for own in texts for line in own]
+        keys, marks, n_words = simhashes(lines)
+        # The length with single spaces between the words.
+        sizes = [len(line) - line.count(" ") + n - 1 for line, n in zip(lines, n_words.tolist(), strict=True)]
+        number = [no for own in texts for no in range(len(own))]
+        found = zip(number, keys.view(np.int64).tolist(), *marks.view(np.int64).T.tolist(), sizes, strict=True)
+        names = ("no", "key", "high", "low", "size")
+        out = [[dict(zip(names, x, strict=True)) for x in islice(found, len(own)) if x[-1] > 0] for own in texts]
         yield pd.DataFrame(
-            {"id": batch["id"], "text_key": batch["text_key"], "n_lines": [len(x) for x in lines], "lines": out}
+            {"id": batch["id"], "text_key": batch["text_key"], "n_lines": [len(x) for x in texts], "lines": out}
         )
 
 
 def _line_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [
-            (w["key"], normalize_line(text.split("\n")[w["no"]]))
-            for text, wanted in zip(batch["text"], batch["wanted"], strict=True)
-            for w in wanted
-        ]
+        rows = []
+        for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
+            lines = plain_lines(text)
+            rows += [(w["key"], single_spaced(lines[w["no"]])) for w in wanted]
         yield pd.DataFrame(rows, columns=["key", "line"])
 
 
-def _near_pairs(table: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of lines with the same block value whose SimHashes are close."""
+def _near_pairs(table: pd.DataFrame, partners: int | None) -> pd.DataFrame:
+    """Pairs of lines of different groups with the same block value, like lengths and close SimHashes.
+
+    With ``partners``, a line is paired with so many of the lines before it; both ends of a pair left out are
+    returned with null as the other line.
+    """
     table = table.sort_values(["block", "key"], ignore_index=True)
-    block, key = table["block"].to_numpy(), table["key"].to_numpy()
-    marks = table[["high", "low"]].to_numpy().view(np.uint64)
-    found, apart, left = [], 1, np.arange(len(block) - 1)
+    block, key, high, low, size, group = (table[c].to_numpy() for c in ("block", "key", "high", "low", "size", "line_group"))
+    met = np.zeros(len(key), np.int64)
+    found, more, apart, left = [], [], 1, np.arange(len(block) - 1)
     while len(left):
-        left = left[left + apart < len(block)]
+        left = left[: np.searchsorted(left, len(block) - apart)]
         left = left[block[left] == block[left + apart]]
-        distance = np.bitwise_count(marks[left] ^ marks[left + apart]).sum(axis=1)
-        near = left[distance <= MOST_BITS]
-        found.append(np.stack([key[near], key[near + apart]], axis=1))
+        right = left + apart
+        distance = np.bitwise_count(high[left] ^ high[right]) + np.bitwise_count(low[left] ^ low[right])
+        near = np.flatnonzero(distance <= MOST_BITS)
+        one, other = left[near], right[near]
+        longer = np.maximum(size[one], size[other])
+        fits = (np.abs(size[one] - size[other]) <= longer * MOST_EDITS) & (group[one] != group[other])
+        one, other = one[fits], other[fits]
+        if partners is not None:
+            late = met[other] >= partners
+            more += [one[late], other[late]]
+            one, other = one[~late], other[~late]
+            met[other] += 1
+        found.append(np.stack([key[one], key[other]], axis=1))
         apart += 1
-    pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame(pairs, columns=["a", "b"]).drop_duplicates()
+    pairs = pd.DataFrame(np.concatenate(found) if found else np.empty((0, 2), np.int64), columns=["a", "b"]).drop_duplicates()
+    # Nullable integers: keys do not fit into the floats that null would make of them.
+    pairs = pairs.astype("Int64")
+    if more:
+        pairs = pd.concat([pairs, pd.DataFrame({"a": key[np.unique(np.concatenate(more))], "b": pd.NA}, dtype="Int64")])
+    return pairs
+
 
+def candidate_pairs(lines: DataFrame, partners: int | None = None) -> DataFrame:
+    """Pairs (a, b) of lines of different groups that share a block and have close SimHashes.
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different lines that share a block and have close SimHashes."""
+    With ``partners``, lines in pairs left out come with null as ``b``.
+    """
     values = [
         F.shiftright(F.col("high" if i < BLOCKS // 2 else "low"), 16 * (i % (BLOCKS // 2))).bitwiseAND(F.lit(0xFFFF))
         for i in range(BLOCKS)
     ]
     values = F.array(*values)
-    frontier = lines.select("key", "high", "low", F.posexplode(values).alias("last", "value")).select(
-        "key", "high", "low", "last", (F.col("last") * 65536 + F.col("value")).alias("block")
+    kept = ["key", "high", "low", "size", "line_group"]
+    frontier = lines.select(*kept, F.posexplode(values).alias("last", "value")).select(
+        *kept, "last", (F.col("last") * 65536 + F.col("value")).alias("block")
     )
     found = []
     while True:
-        crowded = materialize(frontier.groupBy("block").count().filter(F.col("count") > BLOCK_LINES), "crowded-blocks")
+        counted = frontier.groupBy("block").count()
+        crowded = materialize(counted.filter(F.col("count") > BLOCK_LINES), "crowded-blocks")
         usual = frontier.join(crowded, "block", "left_anti")
         tasks = -(-frontier.count() // TASK_LINES) or 1
         dealt = usual.withColumn("task", F.pmod(F.xxhash64("block"), F.lit(tasks))).drop("last")
-        found.append(materialize(dealt.groupBy("task").applyInPandas(lambda t: _near_pairs(t), "a long, b long"), "pairs"))
+        near = dealt.groupBy("task").applyInPandas(lambda t: _near_pairs(t, partners), "a long, b long")
+        found.append(materialize(near, "pairs"))
         if crowded.isEmpty():
             break
         # Lines close to each other share a later block too.
         later = F.filter(F.transform(values, lambda v, i: F.struct(i.alias("last"), v.alias("value"))), lambda x: x["last"] > F.col("last"))
         frontier = materialize(
             frontier.join(crowded.select("block"), "block", "left_semi")
-            .select("key", "high", "low", "block", F.explode(later).alias("next"))
-            .select("key", "high", "low", "next.last", F.xxhash64("block", "next").alias("block")),
+            .select(*kept, "block", F.explode(later).alias("next"))
+            .select(*kept, "next.last", F.xxhash64("block", "next").alias("block")),
             "split-blocks",
         )
     pairs = found[0]
@@ -158,15 +193,81 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def within_edits(one: str, other: str, most: int) -> bool:
+    """Whether the edit distance of two strings is at most ``most``.
+
+    Myers' bit-parallel distance: an integer holds a whole column of differences, one bit a character.
+    """
+    start = len(commonprefix([one, other]))
+    one, other = one[start:][::-1], other[start:][::-1]
+    end = len(commonprefix([one, other]))
+    one, other = one[end:], other[end:]
+    if not one or not other:
+        return max(len(one), len(other)) <= most
+    places: dict[str, int] = {}
+    for i, c in enumerate(one):
+        places[c] = places.get(c, 0) | 1 << i
+    every, last = (1 << len(one)) - 1, 1 << (len(one) - 1)
+    more, less, distance = every, 0, len(one)
+    for left, c in zip(range(len(other) - 1, -1, -1), other, strict=True):
+        same = places.get(c, 0)
+        across = ((same & more) + more ^ more) | same
+        up, down = less | every & ~(across | more), more & across
+        distance += bool(up & last) - bool(down & last)
+        if distance - left > most:
+            return False
+        up = up << 1 | 1
+        same |= less
+        more, less = (down << 1 | ~(same | up)) & every, up & same & every
+    return distance <= most
+
+
+def _near_equal(one: pd.Series, other: pd.Series) -> pd.Series:
+    most = [int(max(len(a), len(b)) * MOST_EDITS) for a, b in zip(one, other, strict=True)]
+    return pd.Series([within_edits(*x) for x in zip(one, other, most, strict=True)], dtype=bool)
+
+
 def near_equal(one: str, other: str) -> F.Column:
-    """Whether two lines are within ``MOST_EDITS`` of each other.
+    """Whether two columns of lines are within ``MOST_EDITS`` of each other."""
+    return F.pandas_udf(_near_equal, "boolean")(one, other)
+
+
+def _near_equal_pairs(pairs: DataFrame, different: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line keys whose texts, read again from the documents, are near-equal."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = (
+        different.join(wanted, "key")
+        .groupBy("first.id", "first.text_key")
+        .agg(F.collect_list(F.struct("key", F.col("first.no").alias("no"))).alias("wanted"))
+    )
+    one = rows.withColumnsRenamed({"id": "own_id", "text_key": "own_key"}).join(
+        wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key"))
+    )
+    texts = one.select("text", "wanted").mapInPandas(_line_texts, "key long, line string").dropDuplicates(["key"])
+    texts = materialize(texts, "line-texts")
+    tasks = -(-pairs.count() // TASK_PAIRS) or 1
+    one = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").repartition(tasks, "b")
+    both = one.join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
+    return materialize(both.filter(near_equal("line_a", "line_b")).select("a", "b"), "near-equal-lines")
+
 
-    The distance is looked for up to a sixteenth of the edits allowed, then up to a quarter and up to all of them: its
-    cost grows with that bound, and most near-equal lines differ in few places.
+def group_lines(different: DataFrame, rows: DataFrame) -> DataFrame:
+    """(key, line_group) of every line that is near-equal to another one.
+
+    Lines with very many close ones are first paired with a few of them. That connects nearly all of their group, so
+    only pairs between groups still apart are left to verify, not all pairs of a group.
     """
-    most = f"cast(floor(greatest(length({one}), length({other})) * {MOST_EDITS}D) as int)"
-    within = [F.expr(f"levenshtein({one}, {other}, {most} div {part}) >= 0") for part in ("16", "4", "1")]
-    return F.expr(f"abs(length({one}) - length({other})) <= {most}") & (within[0] | within[1] | within[2])
+    found = materialize(candidate_pairs(different.withColumn("line_group", F.col("key")), PARTNERS), "near-lines")
+    links = _near_equal_pairs(found.filter("b IS NOT NULL"), different, rows)
+    groups = connected_components(links).withColumnsRenamed({"node": "key", "component": "line_group"})
+    unfinished = found.filter("b IS NULL").select(F.col("a").alias("key"))
+    if unfinished.isEmpty():
+        return groups
+    apart = different.join(unfinished, "key", "left_semi").join(groups, "key", "left")
+    apart = materialize(apart.withColumn("line_group", F.coalesce("line_group", "key")), "unfinished-lines")
+    rest = materialize(candidate_pairs(apart), "near-lines")
+    links = links.unionByName(_near_equal_pairs(rest, different, rows))
+    return connected_components(links).withColumnsRenamed({"node": "key", "component": "line_group"})
 
 
 def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,27 +280,10 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     scanned = materialize(scanned, "scanned-lines")
     lines = scanned.select("id", "text_key", F.inline("lines"))
     place = F.struct(F.col("id").isNull().alias("nameless"), "id", "no", "text_key")
-    different = materialize(
-        lines.groupBy("key").agg(F.first("high").alias("high"), F.first("low").alias("low"), F.min(place).alias("first")),
-        "different-lines",
-    )
-    pairs = materialize(candidate_pairs(different), "near-lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = (
-        different.join(wanted, "key")
-        .groupBy("first.id", "first.text_key")
-        .agg(F.collect_list(F.struct("key", F.col("first.no").alias("no"))).alias("wanted"))
-    )
-    one = rows.withColumnsRenamed({"id": "own_id", "text_key": "own_key"}).join(
-        wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key"))
-    )
-    texts = materialize(one.select("text", "wanted").mapInPandas(_line_texts, "key long, line string").dropDuplicates(["key"]), "line-texts")
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
-    )
-    close = both.filter(near_equal("line_a", "line_b")).select("a", "b")
-    groups = connected_components(close).withColumnsRenamed({"node": "key"})
-    named = different.join(groups, "key", "left").select("key", "first", F.coalesce("component", "key").alias("line_group"))
+    marks = [F.first(c).alias(c) for c in ("high", "low", "size")]
+    different = materialize(lines.groupBy("key").agg(*marks, F.min(place).alias("first")), "different-lines")
+    groups = group_lines(different, rows)
+    named = different.join(groups, "key", "left").select("key", "first", F.coalesce("line_group", "key").alias("line_group"))
     keepers = named.groupBy("line_group").agg(F.min("first").alias("kept"))
     decided = materialize(named.join(keepers, "line_group").select("key", "kept"), "kept-lines")
     gone = (

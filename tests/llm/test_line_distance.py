@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from citydesk.llm import line_dedup
 from citydesk.llm.words import hash_words
 from pyspark.sql import functions as F
@@ -21,3 +22,13 @@ def test_simhash_of_very_long_lines_is_the_majority_of_each_bit():
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             bits = np.unpackbits(words[a:b].view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=int)
             assert marks[i] == np.packbits(2 * bits > b - a).view(np.uint64)[0]
+
+
+def test_keys_of_close_lines_stay_exact_beside_pairs_left_out():
+    keys = (1 << 62) + np.arange(5)
+    table = pd.DataFrame({"block": 1, "key": keys, "high": 0, "low": 0, "size": 50, "line_group": keys})
+    pairs = line_dedup._near_pairs(table, partners=2)
+    full = pairs.dropna()
+    assert set(full["a"]) | set(full["b"]) == set(keys.tolist())
+    assert pairs["b"].isna().any() and len(full) == 7
+    assert len(line_dedup._near_pairs(table, partners=None)) == 10

@@ -61,3 +61,17 @@ def test_near_equal_lines_stay_once(spark):
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id int, text string, no int")
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[1] == f"{line}\nown" and got[2] == "new\n---" and got[4] is None
+
+
+def test_many_variants_of_a_line_are_one_group(spark, monkeypatch):
+    # Made-up lines: variants of one sentence in a random order of ids, and others of the same words that are not near-equal.
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    variants = [" ".join([*words[:i], f"other{chr(97 + i % 26)}", *words[i + 1 :]]) for i in range(60)]
+    rows = [(i * 7 % 61 + 1, f"{line}\n{' '.join(words[::-1])}") for i, line in enumerate(variants)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    for partners, most in ((8, 2000), (1, 2000), (1, 20)):
+        monkeypatch.setattr(line_dedup, "PARTNERS", partners)
+        monkeypatch.setattr(line_dedup, "BLOCK_LINES", most)
+        removed = {r.id: r.removed for r in line_dedup.find_repeated_lines(docs).collect()}
+        first = min(removed)
+        assert removed[first] == [] and all(x == [0, 1] for key, x in removed.items() if key != first), (partners, most)
