@@ -9,6 +9,11 @@ verified by their edit distance, and verified pairs connect lines to groups.
 
 A block value that very many lines share is split on the blocks after it, again
 and again, so no task compares more than ``BLOCK_LINES`` lines with each other.
+Lines that share such a value alone, and no later block, do not meet there.
+
+A line with many close ones is first verified against ``PARTNERS`` of them in
+each block. Those left out are verified only where their groups are still
+apart, so a large group of variants does not yield all its pairs.
 
 Defined results: null and empty texts have no lines; lines without a letter or
 digit always stay; of a group, the occurrence in the document with the smallest
