@@ -1,19 +1,23 @@
 """Fuzzy line deduplication: one occurrence stays of each connected group of near-equal lines.
 
 Lines are normalised (lower case, letters and digits only, every digit the
-same) and equal ones counted as one. Each different line gets a 128-bit SimHash
-of its words. Two lines within seven bits of each other have one of the eight
-16-bit blocks in common (pigeonhole), so lines are joined on their blocks; most
-pairs somewhat further apart meet as well. Pairs within ``MOST_BITS`` are
-verified by their edit distance, and verified pairs connect lines to groups.
+same) and equal ones counted as one. Lines are near-equal if their edit distance
+is at most ``MOST_EDITS`` of the longer one. Only lines with a mark in common
+are compared:
 
-A block value that very many lines share is split on the blocks after it, again
-and again, so no task compares more than ``BLOCK_LINES`` lines with each other.
-Lines that share such a value alone, and no later block, do not meet there.
+* Lines under ``SHORT`` characters miss no pair. If one of them is cut into one
+  segment more than there may be edits, a segment is left unedited and stands at
+  about the same place in the other line; the marks are all such segments.
+* Longer lines have ``SAMPLES`` marks, each a run of a few characters sampled by
+  min-hash, so lines that share most of their runs nearly always have one in
+  common. The more edits are spread over a line, the more likely it is missed.
 
-A line with many close ones is first verified against ``PARTNERS`` of them in
-each block. Those left out are verified only where their groups are still
-apart, so a large group of variants does not yield all its pairs.
+Lines that share a mark are dealt to tiles of about ``BLOCK_LINES``, and every
+tile is compared with every other one, so no task grows with a crowded mark.
+
+A line with many possible partners is first verified against ``PARTNERS`` of
+them for each mark. Those left out are verified only where their groups are
+still apart, within the tiles, and only links that connect groups are returned.
 
 Defined results: null and empty texts have no lines; lines without a letter or
 digit always stay; of a group, the occurrence in the document with the smallest
@@ -25,6 +29,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import cache
 from itertools import islice
 from os.path import commonprefix
 
@@ -34,29 +39,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.llm.batches import bound_batches
-from citydesk.llm.words import hash_words, mix
+from citydesk.llm.words import hash_words, mix, shingle_hashes
 from citydesk.operators.components import connected_components
 from citydesk.sources.tables import materialize, read_table
 
 #: Edit distance of near-equal lines, as a share of the longer one.
 MOST_EDITS = 0.1
-MOST_BITS = 16
-BLOCKS = 8
+#: Characters from which a line is too long for marks that miss nothing: their number grows with the cube of the edits.
+SHORT = 50
+#: Length of the sampled runs, and the lines (from, to below) that have them. Lines near a border have both kinds.
+RUNS = ((8, 45, 100), (10, 90, sys.maxsize))
+SAMPLES = 12
+SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+#: The low bits of a mark hold the place of its run in the line.
+PLACE_BITS = 20
+LAST_PLACE = (1 << PLACE_BITS) - 1
+#: Characters whose runs are hashed at once.
+PIECE = 1 << 20
 BLOCK_LINES = 2000
-#: Close lines before it that a line is paired with at once, block by block; more are looked at only where they can still connect groups.
+#: Possible partners before it that a line is paired with at once, mark by mark; more are looked at only where they can still connect groups.
 PARTNERS = 2
-#: Lines that one task compares, block by block.
-TASK_LINES = 100_000
+#: Lines that one task compares, mark by mark, and the same where it verifies them too.
+TASK_LINES, TASK_TEXTS = 100_000, 5000
 #: Pairs that one task verifies.
 TASK_PAIRS = 5000
-SECOND = np.uint64(0xD6E8FEB86659FD93)
+#: Runs of three characters are counted by so many kinds before lines are compared in full.
+KINDS = 512
 #: For every character the one that stands for it: letters and line feeds themselves, any digit 0, all others a space.
 PLAIN = np.array([ord("0") if c.isdecimal() else ord(c) if c.isalnum() or c == "\n" else ord(" ") for c in map(chr, range(sys.maxunicode + 1))], np.uint32)
-#: For every byte its eight bits as bytes of their own, in one integer, so that up to ``MOST_VOTES`` can be added at once.
-BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
-MOST_VOTES = 255
 
-LINE = "struct<no:int,key:long,high:long,low:long,size:int>"
+LINE = "struct<no:int,key:long,size:int,marks:array<long>>"
 
 
 def plain_lines(text: str | None) -> list[str]:
@@ -72,44 +84,122 @@ def single_spaced(line: str) -> str:
     return " ".join(line.split())
 
 
-def _votes(hashes: np.ndarray, place: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """How many hashes of each line have each of the 64 bits set; ``place`` numbers the words of a line."""
-    parts = np.flatnonzero(place % MOST_VOTES == 0)
-    octets = hashes.view(np.uint8).reshape(-1, 8)
-    added = [np.add.reduceat(BITS[octets[:, i]], parts).view(np.uint8).reshape(-1, 8) for i in range(8)]
-    return np.add.reduceat(np.concatenate(added, axis=1), np.searchsorted(parts, begin), axis=0, dtype=np.int32)
-
-
-def simhashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, SimHash as two 64-bit columns, number of words) of normalised lines; the key tells different lines apart."""
-    keys, marks = np.zeros(len(lines), np.uint64), np.zeros((len(lines), 2), np.uint64)
-    n_words = np.zeros(len(lines), np.int64)
+def line_keys(lines: list[str]) -> np.ndarray:
+    """A hash of each line's words in their order, which tells different lines apart."""
+    keys = np.zeros(len(lines), np.uint64)
     for first, words, bounds in hash_words(lines):
         sizes = np.diff(bounds)
-        n_words[first : first + len(sizes)] = sizes
         filled = np.flatnonzero(sizes)
-        if not len(filled):
+        if len(filled):
+            begin = bounds[:-1][filled]
+            place = np.arange(len(words)) - np.repeat(begin, sizes[filled])
+            keys[first + filled] = np.add.reduceat(mix(words + mix(place.astype(np.uint64))), begin)
+    return keys
+
+
+def _codes(lines: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+
+
+def _cut(size: int, edits: int) -> list[tuple[int, int, int]]:
+    """(name, first character, length) of a line's segments, one more than the edits."""
+    cuts = [i * size // (edits + 1) for i in range(edits + 2)]
+    return [((edits * SHORT + size) * SHORT + i, at, end - at) for i, (at, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
+
+
+@cache
+def segments(size: int) -> list[tuple[int, int, int]]:
+    """(name, first character, length) of all segments that mark a short line of this size.
+
+    They are those it is cut into itself, and the places where segments of a line not longer than it can have moved.
+    """
+    found = set()
+    for longer in range(size, SHORT):
+        edits = int(longer * MOST_EDITS)
+        if 0 < edits >= longer - size:
+            found.update(_cut(size, edits))
+    edits = int(size * MOST_EDITS)
+    for shorter in range(size - edits, size + 1) if edits else ():
+        more = size - shorter
+        for i, (name, at, length) in enumerate(_cut(shorter, edits)):
+            # An edit moves what follows by one. At most i edits come before the segment, or else at most the rest after it.
+            low, high = max(at - i, at + more - edits + i, 0), min(at + i, at + more + edits - i, size - length)
+            found.update((name, place, length) for place in range(low, high + 1))
+    return sorted(found)
+
+
+def _segment_marks(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the line, mark) of short lines."""
+    sizes = np.array([len(line) for line in lines])
+    begin, codes = np.cumsum(sizes) - sizes, _codes(lines)
+    hashes: dict[int, np.ndarray] = {}
+    numbers, marks = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for size in np.unique(sizes).tolist():
+        own = np.flatnonzero(sizes == size)
+        for name, place, length in segments(size):
+            if length not in hashes:
+                hashes[length] = shingle_hashes(codes, length)
+            numbers.append(own)
+            marks.append(mix(hashes[length][begin[own] + place] + np.uint64(name)))
+    return np.concatenate(numbers), np.concatenate(marks) & ~np.uint64(LAST_PLACE)
+
+
+def _run_marks(lines: list[str], length: int, seeds: np.ndarray) -> np.ndarray:
+    """The sampled runs of each line: for every seed the run with the smallest hash, and its place."""
+    marks = np.full((len(lines), SAMPLES), np.iinfo(np.uint64).max)
+    # A long line comes in pieces that overlap, so that every run is whole in one of them.
+    pieces = [(i, at) for i, line in enumerate(lines) for at in range(0, len(line) - length + 1, PIECE)]
+    held, size = [], 0
+    for n, (i, at) in enumerate(pieces, 1):
+        held.append((i, at, lines[i][at : at + PIECE + length - 1]))
+        size += len(held[-1][2])
+        if size < PIECE and n < len(pieces):
             continue
-        begin = bounds[:-1][filled]
-        place = np.arange(len(words)) - np.repeat(begin, sizes[filled])
-        keys[first + filled] = np.add.reduceat(mix(words + mix(place.astype(np.uint64))), begin)
-        for half, hashes in enumerate((words, mix(words ^ SECOND))):
-            agreed = np.packbits(2 * _votes(hashes, place, begin) > sizes[filled][:, None], axis=1)
-            marks[first + filled, half] = agreed.view(np.uint64)[:, 0]
-    return keys, marks, n_words
+        number, offset, texts = zip(*held, strict=True)
+        sizes = np.array([len(x) for x in texts])
+        begin = np.cumsum(sizes) - sizes
+        place = np.arange(size) - np.repeat(begin, sizes)
+        whole = place <= np.repeat(sizes - length, sizes)
+        place = np.minimum(place + np.repeat(np.array(offset), sizes), LAST_PLACE)[whole].astype(np.uint64)
+        hashes = shingle_hashes(_codes(list(texts)), length)[whole[: size - length + 1]]
+        runs = sizes - length + 1
+        first = np.cumsum(runs) - runs
+        for k, seed in enumerate(seeds):
+            sampled = (hashes ^ seed) * seeds[k - 1] & ~np.uint64(LAST_PLACE) | place
+            np.minimum.at(marks[:, k], np.array(number), np.minimum.reduceat(sampled, first))
+        held, size = [], 0
+    return marks ^ (mix(seeds) & ~np.uint64(LAST_PLACE))
+
+
+def line_marks(lines: list[str]) -> list[np.ndarray]:
+    """The marks of normalised lines; near-equal lines have one in common, at about the same place."""
+    sizes = np.array([len(line) for line in lines], np.int64)
+    short = np.flatnonzero(sizes < SHORT)
+    number, marks = _segment_marks([lines[i] for i in short])
+    numbers, found = [short[number]], [marks]
+    for k, (length, least, below) in enumerate(RUNS):
+        own = np.flatnonzero((sizes >= least) & (sizes < below))
+        if len(own):
+            sampled = _run_marks([lines[i] for i in own], length, SEEDS[k * SAMPLES : (k + 1) * SAMPLES])
+            numbers.append(np.repeat(own, SAMPLES))
+            found.append(sampled.ravel())
+    if not lines:
+        return []
+    number = np.concatenate(numbers)
+    order = np.argsort(number, kind="stable")
+    bounds = np.searchsorted(number[order], np.arange(1, len(lines)))
+    return np.split(np.concatenate(found)[order].view(np.int64), bounds)
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [plain_lines(text) for text in batch["text"]]
+        texts = [[single_spaced(line) for line in plain_lines(text)] for text in batch["text"]]
         lines = [line for own in texts for line in own]
-        keys, marks, n_words = simhashes(lines)
-        # The length with single spaces between the words.
-        sizes = [len(line) - line.count(" ") + n - 1 for line, n in zip(lines, n_words.tolist(), strict=True)]
-        number = [no for own in texts for no in range(len(own))]
-        found = zip(number, keys.view(np.int64).tolist(), *marks.view(np.int64).T.tolist(), sizes, strict=True)
-        names = ("no", "key", "high", "low", "size")
-        out = [[dict(zip(names, x, strict=True)) for x in islice(found, len(own)) if x[-1] > 0] for own in texts]
+        found = zip(lines, line_keys(lines).view(np.int64).tolist(), line_marks(lines), strict=True)
+        out = [
+            [{"no": no, "key": key, "size": len(line), "marks": marks} for no, (line, key, marks) in enumerate(islice(found, len(own))) if line]
+            for own in texts
+        ]
         yield pd.DataFrame(
             {"id": batch["id"], "text_key": batch["text_key"], "n_lines": [len(x) for x in texts], "lines": out}
         )
@@ -124,31 +214,43 @@ def _line_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["key", "line"])
 
 
-def _near_pairs(table: pd.DataFrame, partners: int | None) -> pd.DataFrame:
-    """Pairs of lines of different groups with the same block value, like lengths and close SimHashes.
+def run_counts(lines: list[str]) -> np.ndarray:
+    """How many runs of three characters of each kind every line has."""
+    row = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+    whole = row[:-2] == row[2:]
+    kind = (shingle_hashes(_codes(lines), 3) % np.uint64(KINDS)).astype(np.int64)
+    counts = np.bincount((row[:-2] * KINDS + kind)[whole], minlength=len(lines) * KINDS)
+    return counts.reshape(-1, KINDS).astype(np.int32)
 
-    With ``partners``, a line is paired with so many of the lines before it; both ends of a pair left out are
-    returned with null as the other line.
+
+def may_be_near(one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Whether lines with these counts can be within so many edits: each edit takes at most three runs away and adds three."""
+    more = one - other
+    added, total = np.maximum(more, 0).sum(axis=1), more.sum(axis=1)
+    return np.maximum(added, added - total) <= 3 * most
+
+
+def _near_pairs(table: pd.DataFrame, partners: int) -> pd.DataFrame:
+    """Pairs of lines of a block with like lengths and the mark at about the same place.
+
+    A line is paired with ``partners`` of the lines before it; both ends of a pair left out are returned with null as
+    the other line.
     """
     table = table.sort_values(["block", "key"], ignore_index=True)
-    block, key, high, low, size, group = (table[c].to_numpy() for c in ("block", "key", "high", "low", "size", "line_group"))
+    block, key, size, place, part = (table[c].to_numpy() for c in ("block", "key", "size", "place", "part"))
     met = np.zeros(len(key), np.int64)
     found, more, apart, left = [], [], 1, np.arange(len(block) - 1)
     while len(left):
         left = left[: np.searchsorted(left, len(block) - apart)]
         left = left[block[left] == block[left + apart]]
-        right = left + apart
-        distance = np.bitwise_count(high[left] ^ high[right]) + np.bitwise_count(low[left] ^ low[right])
-        near = np.flatnonzero(distance <= MOST_BITS)
-        one, other = left[near], right[near]
-        longer = np.maximum(size[one], size[other])
-        fits = (np.abs(size[one] - size[other]) <= longer * MOST_EDITS) & (group[one] != group[other])
+        one, other = left, left + apart
+        most = np.maximum(size[one], size[other]) * MOST_EDITS
+        fits = (np.abs(size[one] - size[other]) <= most) & (np.abs(place[one] - place[other]) <= most) & (part[one] != part[other])
         one, other = one[fits], other[fits]
-        if partners is not None:
-            late = met[other] >= partners
-            more += [one[late], other[late]]
-            one, other = one[~late], other[~late]
-            met[other] += 1
+        late = met[other] >= partners
+        more += [one[late], other[late]]
+        one, other = one[~late], other[~late]
+        met[other] += 1
         found.append(np.stack([key[one], key[other]], axis=1))
         apart += 1
     pairs = pd.DataFrame(np.concatenate(found) if found else np.empty((0, 2), np.int64), columns=["a", "b"]).drop_duplicates()
@@ -159,43 +261,49 @@ def _near_pairs(table: pd.DataFrame, partners: int | None) -> pd.DataFrame:
     return pairs
 
 
-def candidate_pairs(lines: DataFrame, partners: int | None = None) -> DataFrame:
-    """Pairs (a, b) of lines of different groups that share a block and have close SimHashes.
-
-    With ``partners``, lines in pairs left out come with null as ``b``.
+def _connecting_links(table: pd.DataFrame) -> pd.DataFrame:
+    """Links between near-equal lines of a block whose groups nothing else in the table connects."""
+    table = table.sort_values(["block", "key"], ignore_index=True)
+    block, key, size, place, part, line = (table[c].to_numpy() for c in ("block", "key", "size", "place", "part", "line"))
+    group = np.unique(table["line_group"], return_inverse=True)[1]
+    different = table.drop_duplicates("key")
+    counts, own = run_counts(different["line"].tolist()), pd.Index(different["key"]).get_indexer(key)
+    bounds = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
+    links = []
+    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+        for at in range(begin, end - 1):
+            rest = np.arange(at + 1, end)
+            rest = rest[(group[rest] != group[at]) & (part[rest] != part[at])]
+            most = np.maximum(size[rest], size[at]) * MOST_EDITS
+            fits = (np.abs(size[rest] - size[at]) <= most) & (np.abs(place[rest] - place[at]) <= most)
+            rest, most = rest[fits], most[fits]
+            fits = may_be_near(counts[own[rest]], counts[own[at]], most)
+            for other, edits in zip(rest[fits].tolist(), most[fits].tolist(), strict=True):
+                if group[other] != group[at] and within_edits(line[at], line[other], int(edits)):
+                    links.append((key[at], key[other]))
+                    group[group == group[other]] = group[at]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def deal_blocks(lines: DataFrame, task_lines: int) -> DataFrame:
+    """Every line once for each block that it is compared in, dealt to tasks.
+
+    A block has the lines with the same mark. One with over ``BLOCK_LINES`` is cut into parts, and each pair of parts
+    is a block, in which only lines of different ``part`` are left to compare.
     """
-    values = [
-        F.shiftright(F.col("high" if i < BLOCKS // 2 else "low"), 16 * (i % (BLOCKS // 2))).bitwiseAND(F.lit(0xFFFF))
-        for i in range(BLOCKS)
-    ]
-    values = F.array(*values)
-    kept = ["key", "high", "low", "size", "line_group"]
-    frontier = lines.select(*kept, F.posexplode(values).alias("last", "value")).select(
-        *kept, "last", (F.col("last") * 65536 + F.col("value")).alias("block")
-    )
-    found = []
-    while True:
-        counted = frontier.groupBy("block").count()
-        crowded = materialize(counted.filter(F.col("count") > BLOCK_LINES), "crowded-blocks")
-        usual = frontier.join(crowded, "block", "left_anti")
-        tasks = -(-frontier.count() // TASK_LINES) or 1
-        dealt = usual.withColumn("task", F.pmod(F.xxhash64("block"), F.lit(tasks))).drop("last")
-        near = dealt.groupBy("task").applyInPandas(lambda t: _near_pairs(t, partners), "a long, b long")
-        found.append(materialize(near, "pairs"))
-        if crowded.isEmpty():
-            break
-        # Lines close to each other share a later block too.
-        later = F.filter(F.transform(values, lambda v, i: F.struct(i.alias("last"), v.alias("value"))), lambda x: x["last"] > F.col("last"))
-        frontier = materialize(
-            frontier.join(crowded.select("block"), "block", "left_semi")
-            .select(*kept, "block", F.explode(later).alias("next"))
-            .select(*kept, "next.last", F.xxhash64("block", "next").alias("block")),
-            "split-blocks",
-        )
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
+    marked = lines.select("*", F.explode("marks").alias("mark")).drop("marks")
+    marked = marked.withColumn("place", F.col("mark").bitwiseAND(F.lit(LAST_PLACE)).cast("int"))
+    marked = marked.withColumn("mark", F.shiftright("mark", PLACE_BITS))
+    sizes = marked.groupBy("mark").agg(F.ceil(F.count("*") / BLOCK_LINES).alias("parts"))
+    crowded = materialize(sizes.filter("parts > 1"), "crowded-marks")
+    tasks = -(-marked.count() // task_lines) or 1
+    usual = marked.join(crowded, "mark", "left_anti").withColumns({"block": F.col("mark"), "part": F.col("key")})
+    cut = marked.join(crowded, "mark").withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    cut = cut.withColumn("block", F.xxhash64("mark", F.least("own", "other"), F.greatest("own", "other")))
+    cut = cut.withColumn("part", F.when(F.col("own") == F.col("other"), F.col("key")).otherwise(F.col("own")))
+    dealt = usual.drop("mark").unionByName(cut.drop("mark", "parts", "own", "other"))
+    return dealt.withColumn("task", F.pmod(F.xxhash64("block"), F.lit(tasks)))
 
 
 def within_edits(one: str, other: str, most: int) -> bool:
@@ -228,8 +336,13 @@ def within_edits(one: str, other: str, most: int) -> bool:
 
 
 def _near_equal(one: pd.Series, other: pd.Series) -> pd.Series:
-    most = [int(max(len(a), len(b)) * MOST_EDITS) for a, b in zip(one, other, strict=True)]
-    return pd.Series([within_edits(*x) for x in zip(one, other, most, strict=True)], dtype=bool)
+    near = []
+    for at in range(0, len(one), 500):
+        sides = [x.iloc[at : at + 500].tolist() for x in (one, other)]
+        most = [int(max(len(a), len(b)) * MOST_EDITS) for a, b in zip(*sides, strict=True)]
+        likely = may_be_near(*map(run_counts, sides), np.array(most)).tolist()
+        near += [may and within_edits(*x) for may, *x in zip(likely, *sides, most, strict=True)]
+    return pd.Series(near, dtype=bool)
 
 
 def near_equal(one: str, other: str) -> F.Column:
@@ -237,11 +350,10 @@ def near_equal(one: str, other: str) -> F.Column:
     return F.pandas_udf(_near_equal, "boolean")(one, other)
 
 
-def _near_equal_pairs(pairs: DataFrame, different: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs (a, b) of line keys whose texts, read again from the documents, are near-equal."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+def line_texts(keys: DataFrame, different: DataFrame, rows: DataFrame) -> DataFrame:
+    """(key, line) of the lines with the given keys, read again from the documents."""
     wanted = (
-        different.join(wanted, "key")
+        different.join(keys, "key")
         .groupBy("first.id", "first.text_key")
         .agg(F.collect_list(F.struct("key", F.col("first.no").alias("no"))).alias("wanted"))
     )
@@ -249,7 +361,12 @@ def _near_equal_pairs(pairs: DataFrame, different: DataFrame, rows: DataFrame) -
         wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key"))
     )
     texts = one.select("text", "wanted").mapInPandas(_line_texts, "key long, line string").dropDuplicates(["key"])
-    texts = materialize(texts, "line-texts")
+    return materialize(texts, "line-texts")
+
+
+def _near_equal_pairs(pairs: DataFrame, different: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line keys whose texts are near-equal."""
+    texts = line_texts(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), different, rows)
     tasks = -(-pairs.count() // TASK_PAIRS) or 1
     one = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").repartition(tasks, "b")
     both = one.join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
@@ -259,19 +376,21 @@ def _near_equal_pairs(pairs: DataFrame, different: DataFrame, rows: DataFrame) -
 def group_lines(different: DataFrame, rows: DataFrame) -> DataFrame:
     """(key, line_group) of every line that is near-equal to another one.
 
-    Lines with very many close ones are first paired with a few of them. That connects nearly all of their group, so
-    only pairs between groups still apart are left to verify, not all pairs of a group.
+    Lines with very many possible partners are first paired with a few of them. That connects nearly all of their
+    group, so only pairs between groups still apart are left to verify, not all pairs of a group.
     """
-    found = materialize(candidate_pairs(different.withColumn("line_group", F.col("key")), PARTNERS), "near-lines")
+    dealt = deal_blocks(different.select("key", "size", "marks"), TASK_LINES)
+    near = dealt.groupBy("task").applyInPandas(lambda t: _near_pairs(t, PARTNERS), "a long, b long")
+    found = materialize(near.distinct(), "near-lines")
     links = _near_equal_pairs(found.filter("b IS NOT NULL"), different, rows)
     groups = connected_components(links).withColumnsRenamed({"node": "key", "component": "line_group"})
     unfinished = found.filter("b IS NULL").select(F.col("a").alias("key"))
     if unfinished.isEmpty():
         return groups
-    apart = different.join(unfinished, "key", "left_semi").join(groups, "key", "left")
+    apart = different.select("key", "size", "marks").join(line_texts(unfinished, different, rows), "key").join(groups, "key", "left")
     apart = materialize(apart.withColumn("line_group", F.coalesce("line_group", "key")), "unfinished-lines")
-    rest = materialize(candidate_pairs(apart), "near-lines")
-    links = links.unionByName(_near_equal_pairs(rest, different, rows))
+    rest = deal_blocks(apart, TASK_TEXTS).groupBy("task").applyInPandas(lambda t: _connecting_links(t), "a long, b long")
+    links = links.unionByName(materialize(rest, "near-equal-lines"))
     return connected_components(links).withColumnsRenamed({"node": "key", "component": "line_group"})
 
 
@@ -285,7 +404,7 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     scanned = materialize(scanned, "scanned-lines")
     lines = scanned.select("id", "text_key", F.inline("lines"))
     place = F.struct(F.col("id").isNull().alias("nameless"), "id", "no", "text_key")
-    marks = [F.first(c).alias(c) for c in ("high", "low", "size")]
+    marks = [F.first(c).alias(c) for c in ("size", "marks")]
     different = materialize(lines.groupBy("key").agg(*marks, F.min(place).alias("first")), "different-lines")
     groups = group_lines(different, rows)
     named = different.join(groups, "key", "left").select("key", "first", F.coalesce("line_group", "key").alias("line_group"))

@@ -1,7 +1,8 @@
+import random
+
 import numpy as np
 import pandas as pd
 from citydesk.llm import line_dedup
-from citydesk.llm.words import hash_words
 from pyspark.sql import functions as F
 
 
@@ -15,20 +16,46 @@ def test_near_equal_lines_are_those_within_the_edits_allowed(spark):
     assert {r.near for r in got} == {True, False}
 
 
-def test_simhash_of_very_long_lines_is_the_majority_of_each_bit():
-    lines = ["one two three", "", " ".join(map(str, range(1000))), "x " * 600]
-    marks = line_dedup.simhashes(lines)[1][:, 0]
-    for _, words, bounds in hash_words(lines):
-        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            bits = np.unpackbits(words[a:b].view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=int)
-            assert marks[i] == np.packbits(2 * bits > b - a).view(np.uint64)[0]
+def edited(line, edits, rng):
+    """The line with so many characters replaced, taken out or put in."""
+    for _ in range(edits):
+        at = rng.randrange(len(line))
+        line = line[:at] + rng.choice(["", "x", "x" + line[at]]) + line[at + 1 :]
+    return line
+
+
+def meet(one, other):
+    """Whether two lines have a mark in common at about the same place."""
+    marks = [{(m >> line_dedup.PLACE_BITS, m & line_dedup.LAST_PLACE) for m in x.tolist()} for x in line_dedup.line_marks([one, other])]
+    most = max(len(one), len(other)) * line_dedup.MOST_EDITS
+    return any(a == b and abs(i - j) <= most for a, i in marks[0] for b, j in marks[1])
+
+
+def test_near_equal_lines_of_every_length_meet():
+    # Made-up lines of random letters.
+    rng = random.Random(5)
+    for size, edits, least in [(n, n // 10, 1) for n in range(10, 45)] + [(n, k, 0.98) for n in (50, 95, 150, 400) for k in (1, 2, n // 30)]:
+        met = []
+        while len(met) < 50:
+            line = "".join(rng.choices("abcdefgh", k=size))
+            other = edited(line, edits, rng)
+            if line_dedup.within_edits(line, other, int(max(len(line), len(other)) * line_dedup.MOST_EDITS)):
+                met.append(meet(line, other))
+        assert sum(met) >= least * len(met), (size, edits)
+
+
+def test_marks_of_very_long_lines_do_not_depend_on_pieces(monkeypatch):
+    lines = ["one two three " * 40 + str(i) + " four" * 50 for i in range(5)] + ["", "short"]
+    want = [x.tolist() for x in line_dedup.line_marks(lines)]
+    monkeypatch.setattr(line_dedup, "PIECE", 100)
+    assert [x.tolist() for x in line_dedup.line_marks(lines)] == want
 
 
 def test_keys_of_close_lines_stay_exact_beside_pairs_left_out():
     keys = (1 << 62) + np.arange(5)
-    table = pd.DataFrame({"block": 1, "key": keys, "high": 0, "low": 0, "size": 50, "line_group": keys})
+    table = pd.DataFrame({"block": 1, "key": keys, "size": 50, "place": 0, "part": keys})
     pairs = line_dedup._near_pairs(table, partners=2)
     full = pairs.dropna()
     assert set(full["a"]) | set(full["b"]) == set(keys.tolist())
     assert pairs["b"].isna().any() and len(full) == 7
-    assert len(line_dedup._near_pairs(table, partners=None)) == 10
+    assert len(line_dedup._near_pairs(table, partners=len(keys))) == 10
