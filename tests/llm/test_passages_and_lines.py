@@ -75,3 +75,23 @@ def test_many_variants_of_a_line_are_one_group(spark, monkeypatch):
         removed = {r.id: r.removed for r in line_dedup.find_repeated_lines(docs).collect()}
         first = min(removed)
         assert removed[first] == [] and all(x == [0, 1] for key, x in removed.items() if key != first), (partners, most)
+
+
+def test_lines_that_share_one_crowded_mark_are_compared(spark, monkeypatch):
+    # Made-up short lines: pairs with one letter changed, all with the same beginning.
+    tails = ["".join(chr(97 + (i * k + k) % 23) for k in (1, 5, 7, 11, 13)) for i in range(60)]
+    rows = [(i, f"a common start {tail}") for i, tail in enumerate(dict.fromkeys(tails))]
+    lines = [r[1] for r in rows]
+    rows += [(1000 + i, line[:-3] + "z" + line[-2:]) for i, line in rows]
+    group = {key: key for key, _ in rows}
+    for a, one in rows:
+        for b, other in rows:
+            if group[a] != group[b] and line_dedup.within_edits(one, other, int(max(len(one), len(other)) * line_dedup.MOST_EDITS)):
+                least, most = sorted((group[a], group[b]))
+                group = {k: least if g == most else g for k, g in group.items()}
+    assert len(lines) > 20 and len(set(group.values())) > 1
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    for most in (2000, 10):
+        monkeypatch.setattr(line_dedup, "BLOCK_LINES", most)
+        kept = {r.id for r in line_dedup.find_repeated_lines(docs).collect() if not r.removed}
+        assert kept == set(group.values())
