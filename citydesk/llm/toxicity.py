@@ -38,17 +38,24 @@ SHRINKAGE = 4
 REMEMBERED_WORDS = 400_000
 NO_EVIDENCE = -4.0
 WORD = re.compile(r"[^\W_]+")
+#: A longer run of letters and digits, as in text without spaces, is read as overlapping pieces of this length.
+PIECE = 40
 
 
 def word_features(word: str) -> list[int]:
     """Buckets of the word's character n-grams (3 to 5) and of the word itself."""
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     grams = [marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
     return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in [marked, *grams]]
 
 
 def _words(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+    """The different words of a text, long ones in pieces that start half a piece apart."""
+    words = set(WORD.findall((text or "").lower()))
+    for word in [w for w in words if len(w) > PIECE]:
+        words.remove(word)
+        words.update(word[at : at + PIECE] for at in range(0, len(word) - PIECE // 2, PIECE // 2))
+    return words
 
 
 def train(texts: list[str | None], labels: list[int], seed: int = 7) -> np.ndarray:

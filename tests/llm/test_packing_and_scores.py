@@ -2,6 +2,7 @@ import os
 import struct
 import zlib
 
+import pandas as pd
 from citydesk.llm import packing, toxicity
 from tokenizers import Tokenizer
 
@@ -44,3 +45,13 @@ def test_misspelled_insults_score_high(spark):
     got = {r.doc_id: r.s for r in spark.createDataFrame(odd, "doc_id long, text string").select("doc_id", score("text").alias("s")).collect()}
     assert got[1] >= 0.5 and got[2] >= 0.5
     assert max(got[3], got[4], got[5], got[6]) < 0.5
+
+
+def test_insults_late_in_text_without_spaces_count():
+    # Made-up texts without spaces; "zorgle" stands for an insult.
+    filler = ["plain", "words", "and", "more", "of", "them"]
+    clean = ["".join(filler[(i * k + k) % 6] for k in range(1, 30)) for i in range(200)]
+    toxic = [text[: 60 + i % 30] + "zorgle" + text[60 + i % 30 :] for i, text in enumerate(clean)]
+    model = toxicity.train(clean + toxic, [0] * len(clean) + [1] * len(toxic))
+    scores = toxicity.score_texts(model, pd.Series([clean[3], toxic[3], clean[3] + "zorgle"]), {})
+    assert scores[0] < 0.5 <= min(scores[1:])
