@@ -58,7 +58,9 @@ RUN = 0
 #: Kinds from this one on set a part of the page apart.
 FIRST_SECTION = KIND_OF["article"]
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = set("head title script style template noscript iframe object svg math select textarea button canvas audio video".split())
+UNREAD = set("head title script style template noscript iframe object svg annotation annotation-xml select textarea button canvas audio video".split())
+#: Unread elements that hold no paragraphs, lists or sections: where one of these opens, the end tag is missing.
+SHORT_UNREAD = {"button", "select", "svg"}
 #: An opening tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Words in class, id and role that speak for boilerplate or for the main text.
@@ -90,6 +92,8 @@ class PageTree(HTMLParser):
         self.held: list[str] = []
         self.held_links = self.in_link = self.unread = 0
         self.unread_tag = ""
+        #: Elements open within the unread part.
+        self.passed: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self._flush()
@@ -136,11 +140,21 @@ class PageTree(HTMLParser):
             if tag in within:
                 return
 
+    def _ends_unread(self, tag: str) -> bool:
+        """Whether an opening tag shows that the end tag of the unread element is missing."""
+        if self.unread_tag not in SHORT_UNREAD or self.passed["foreignobject"]:
+            return False
+        return tag in KIND_OF and tag != "div" or tag == self.unread_tag != "svg"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unread and self._ends_unread(tag):
+            self.unread = 0
         if self.unread:
             self.unread += tag == self.unread_tag
+            self.passed[tag] += 1
         elif tag in UNREAD and tag != "head":
             self.unread, self.unread_tag = 1, tag
+            self.passed.clear()
             self.controls[self.open[-1][1]] += tag in ("select", "textarea", "button")
         elif tag == "a":
             self.in_link = 1
@@ -161,8 +175,12 @@ class PageTree(HTMLParser):
             self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if self.unread and tag in KIND_OF and not self.passed[tag] and self.counts[tag] > 0:
+            # An element around the unread one closes, so that one ends too.
+            self.unread = 0
         if self.unread:
             self.unread -= tag == self.unread_tag
+            self.passed[tag] -= self.passed[tag] > 0
         elif tag == "a":
             self.in_link = 0
         elif tag in KIND_OF and self.counts[tag] > 0:

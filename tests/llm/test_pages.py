@@ -13,6 +13,19 @@ def test_main_text_of_unseen_layouts():
     assert html_text.extract(model, odd)[:4] == ["", "", "just text here", "One & two\n\nThree"]
 
 
+def test_text_after_unclosed_elements_is_read():
+    def read(html):
+        return [text for text in html_text.PageTree(html).texts if text]
+
+    for tag in ("button", "select", "svg"):
+        assert read(f"<article><p>One</p><{tag}>x<p>Two</p></article><p>Three</p>") == ["One", "Two", "Three"]
+    for tag in ("object", "canvas", "video"):
+        assert read(f"<div><div>One<{tag}><div>x</div>y</div><p>Two</p></div>") == ["One", "Two"]
+    assert read("<p>One <button>x<button>y</button> two</p>") == ["One two"]
+    assert read("<p>So <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation>a=1</annotation></math> holds</p>") == ["So a=1 holds"]
+    assert read("<div><svg><foreignObject><p>x</p></foreignObject></svg><button><div>y</div></button>One</div>") == ["One"]
+
+
 def test_archives_round_trip(spark):
     page = "<p>\u00e9" + "x" * 2000
     rows = [(1, "http://a/\u00fc\n?x y", page), (2, None, page), (2, None, page), (None, "u", page), (5, "u", None), (7, "u\r\nA: b", "a\r\n\r\nb"), (8, "u", "a\r\n\r\nb")]
