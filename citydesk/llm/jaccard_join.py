@@ -42,10 +42,11 @@ TARGET_RECALL = 0.9999
 #: Sets that one task compares by brute force at a time.
 SMALL_BUCKET = 200
 #: Share of equal coordinates that makes two sets of a small bucket candidates.
-CANDIDATE = 0.6
+CANDIDATE = 0.45
 #: The same for a set and the pivot of a large bucket, and the share from which the set leaves the bucket: whatever is
 #: similar to it is then a candidate of the pivot too (distances add up at most), so the two stay connected.
-PIVOT_CANDIDATE, CLOSE = 0.5, 0.75
+CLOSE = 0.75
+PIVOT_CANDIDATE = CANDIDATE + CLOSE - 1
 #: Sets per side of a block of exact comparisons.
 BLOCK = 1000
 #: Shingles compared at a time within a block.
@@ -53,9 +54,15 @@ COLUMNS = 4096
 SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
 
+def lost_candidates(threshold: float = THRESHOLD) -> float:
+    """Share of pairs at the threshold that meet but have too few equal coordinates to become candidates."""
+    few = range(math.ceil(CANDIDATE * COORDINATES))
+    return sum(math.comb(COORDINATES, k) * threshold**k * (1 - threshold) ** (COORDINATES - k) for k in few)
+
+
 def number_of_runs(threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> int:
-    """Runs after which two sets at the threshold have met with the wanted probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold))
+    """Runs after which two sets at the threshold have met and become candidates with the wanted probability."""
+    return math.ceil(math.log(1 - recall - lost_candidates(threshold)) / math.log(1 - threshold))
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:

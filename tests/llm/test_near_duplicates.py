@@ -1,5 +1,7 @@
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 from citydesk.llm import exact_dedup, jaccard_join
 from citydesk.operators.components import connected_components
 
@@ -29,6 +31,15 @@ def test_links_match_brute_force(spark):
     assert Counter((r.id, r.n_links) for r in found) == want
 
 
+def test_similar_sets_with_few_equal_samples_are_candidates():
+    one = np.arange(jaccard_join.COORDINATES)
+    other = np.where(one < 16, one, -1)
+    bucket = pd.DataFrame({"node": [1, 2], "coords": [one, other]})
+    assert len(jaccard_join._compare_bucket(bucket)) == 1
+    missed = (1 - jaccard_join.THRESHOLD) ** jaccard_join.number_of_runs() + jaccard_join.lost_candidates()
+    assert missed <= 1 - jaccard_join.TARGET_RECALL
+
+
 def test_one_document_per_class_stays(spark):
     docs = made_up_documents(spark)
     kept = jaccard_join.keep_one_per_class(docs)
