@@ -90,6 +90,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(
                 {
                     "id": batch["id"].iloc[first : first + len(sets)].to_numpy(),
+                    "text_key": batch["text_key"].iloc[first : first + len(sets)].to_numpy(),
                     "n_shingles": sizes,
                     "key_a": keys[:, 0].view(np.int64),
                     "key_b": keys[:, 1].view(np.int64),
@@ -103,8 +104,8 @@ def sketch_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Shingle set, its 128-bit key and its sketch for every row, with a row number of its own."""
     bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {kind}, n_shingles long, key_a long, key_b long, coords array<int>, shingles binary"
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    schema = f"id {kind}, text_key long, n_shingles long, key_a long, key_b long, coords array<int>, shingles binary"
     sketched = rows.mapInPandas(_sketches, schema).withColumn("row", F.monotonically_increasing_id())
     return materialize(sketched, "shingle-sets")
 
@@ -264,13 +265,13 @@ def exact_links(groups: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """row, id, component and n_links of every document.
+    """row, id, text_key, component and n_links of every document.
 
     Documents connected by links share a component; n_links counts the other
     documents whose similarity reaches the threshold.
     """
     sketches = sketch_documents(docs, id_col, text_col)
-    narrow = sketches.select("row", "id", "n_shingles", "key_a", "key_b")
+    narrow = sketches.select("row", "id", "text_key", "n_shingles", "key_a", "key_b")
     equal = (
         narrow.filter("n_shingles > 0")
         .groupBy("key_a", "key_b")
@@ -295,8 +296,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    linked = narrow.filter("n_shingles > 0").join(classes, ["key_a", "key_b"]).select("row", "id", "component", "n_links")
-    empty = narrow.filter("n_shingles = 0").select("row", "id", F.col("row").alias("component"), F.lit(0).alias("n_links"))
+    linked = narrow.filter("n_shingles > 0").join(classes, ["key_a", "key_b"]).select("row", "id", "text_key", "component", "n_links")
+    empty = narrow.filter("n_shingles = 0").select("row", "id", "text_key", F.col("row").alias("component"), F.lit(0).alias("n_links"))
     return linked.unionByName(empty)
 
 
@@ -313,8 +314,22 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` left when one document of each near-duplicate class stays (that with the smallest id)."""
-    found = with_class(materialize(near_duplicates(docs, id_col, text_col), "near-duplicates"))
-    gone = found.filter((F.col("class_size") > 1) & ~F.col("id").eqNullSafe(F.col("class_id")))
-    kept = docs.join(gone.select(F.col("id").alias("__gone")), F.col(id_col).eqNullSafe(F.col("__gone")), "left_anti")
-    return kept
+    """The rows of ``docs`` left when one row of each near-duplicate class stays (that with the smallest id, a null id last).
+
+    Rows are told apart by id and text, as ids may be null or repeat.
+    """
+    found = materialize(near_duplicates(docs, id_col, text_col), "near-duplicates")
+    place = F.struct(F.col("id").isNull().alias("nameless"), "id", "text_key", "row")
+    classes = found.groupBy("component").agg(F.min(place).alias("kept"), F.count("*").alias("class_size"))
+    rows = (
+        found.join(classes.filter("class_size > 1"), "component")
+        .groupBy(F.col("id").alias("__id"), F.col("text_key").alias("__key"))
+        .agg(F.max(F.col("row") == F.col("kept.row")).alias("stays"), F.count("*").alias("copies"))
+    )
+    rows = materialize(rows.filter("not stays or copies > 1"), "rows-to-drop")
+    same = docs[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__key"))
+    kept = docs.join(rows.select("__id", "__key"), same, "left_anti")
+    repeated = rows.filter("stays").select("__id", "__key")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))

@@ -47,6 +47,16 @@ def test_one_document_per_class_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 4, 6, 7, 8, 9, None}
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_text(spark):
+    # Made-up rows whose ids are null or repeat.
+    near, far = " ".join(BASE[:-1] + ["other"]), " ".join(f"n{i}" for i in range(40))
+    rows = [(1, " ".join(BASE)), (None, near), (None, "unrelated text"), (1, "another text"), (None, far), (None, far), (None, far + " end"), (3, None)]
+    kept = jaccard_join.keep_one_per_class(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    texts = Counter(r.text for r in kept)
+    assert texts[far] + texts[far + " end"] == 1
+    assert Counter({t: n for t, n in texts.items() if t not in (far, far + " end")}) == Counter([rows[0][1], "unrelated text", "another text", None])
+
+
 def test_crowded_near_copies_stay_connected(spark):
     # Made-up crowd: more near copies than one bucket may hold.
     rows = [(i, " ".join(BASE[:-2] + [f"a{i}", "end"])) for i in range(450)]
