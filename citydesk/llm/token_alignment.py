@@ -53,30 +53,33 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def byte_level_encoder(vocabulary: str):
+    """An encoder of plain text (special tokens' strings included) for a byte-level vocabulary file, and its tokens' lengths in bytes."""
+    import tiktoken
+
+    model = json.loads(vocabulary)["model"]
+    byte_of = _byte_of_character()
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    # Ids double as merge ranks only if tokens are numbered in the order of their merges.
+    if [model["vocab"][name] for name in merged] != list(range(256, 256 + len(merged))):
+        raise ValueError("the byte-level vocabulary is not numbered in the order of its merges")
+    ranks = {bytes(byte_of[c] for c in name): model["vocab"][name] for name in [*byte_of, *merged]}
+    lengths = np.zeros(len(ranks), np.int64)
+    lengths[list(ranks.values())] = [len(token) for token in ranks]
+    return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}), lengths
+
+
 class TokenizerPair:
     """Encodes texts under a byte-level vocabulary (A) and a word-piece model (B) and knows their tokens' bytes."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         import sentencepiece
-        import tiktoken
-
-        model = json.loads(byte_vocabulary)["model"]
-        byte_of = _byte_of_character()
-        ranks = {bytes(byte_of[c] for c in name): i for name, i in model["vocab"].items() if all(c in byte_of for c in name)}
-        merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
-        special = {name for name in model["vocab"] if name.startswith("<|") and name not in set(merged)}
-        for name in special:
-            del ranks[name.encode()]
-        # Ids double as merge ranks only if tokens are numbered in the order of their merges.
-        if [model["vocab"][name] for name in merged] != list(range(256, 256 + len(merged))):
-            raise ValueError("the byte-level vocabulary is not numbered in the order of its merges")
-        self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+        self.a, self.a_length = byte_level_encoder(byte_vocabulary)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
         if any(b" " in piece.lstrip(b" ") for piece in self.b_bytes):
             raise ValueError("the piece vocabulary has tokens that span words")
-        self.a_length = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.a_length[list(ranks.values())] = [len(x) for x in ranks]
         self.b_length = np.array([len(x) for x in self.b_bytes], np.int64)
 
     def _piece_bytes(self, i: int) -> bytes:
