@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -35,7 +35,7 @@ BATCH = 64
 #: Occurrences that halve an n-gram's evidence, so that words met once or twice in training decide little.
 SHRINKAGE = 4
 #: Words a scoring task remembers; it starts afresh when there are more.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 NO_EVIDENCE = -4.0
 WORD = re.compile(r"[^\W_]+")
 #: A longer run of letters and digits, as in text without spaces, is read as overlapping pieces of this length.
