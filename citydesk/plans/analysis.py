@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from citydesk.operators import analytics, clusters, hotspots, marts, models, reports, sampling, sketches
+from citydesk.operators import analytics, board_map, clusters, hotspots, marts, models, reports, sampling, sketches
 from citydesk.operators.current_state import latest_versions
 from citydesk.operators.staging import stage_requests
 from citydesk.plans.common import materialize, population, raw, staged
+from citydesk.sources.tables import new_work_dir, read_stored, read_table, write_table
 
 
 def requests_per_10k_residents(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +119,11 @@ def channel_mix_by_borough(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolution_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.resolution_outcome_summary(staged(spark, folder))
+
+
+def board_request_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every mapped request with the board it lies in, and count them per board."""
+    boundaries = read_table(spark, folder, "board_boundaries")
+    table = os.path.join(new_work_dir(spark, "board-map"), "located_requests")
+    write_table(board_map.located_requests(staged(spark, folder), boundaries), table)
+    return board_map.board_request_map(read_stored(spark, table), boundaries)
