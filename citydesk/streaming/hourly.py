@@ -3,13 +3,14 @@
 A row's lateness is its ingest instant minus its creation time read as UTC.
 Rows more than 72 hours late go to a side output and are counted per hour;
 the others are deduplicated per (hour, request) by a stateful operator whose
-state is bounded by a watermark on the ingest time, then counted. Per-batch counts are stored one part per batch id, so a replayed
-batch replaces its own part; the final count of an hour is the sum of parts.
+state is bounded by a watermark on the ingest time. What is left is stored one part
+per batch id, so a replayed batch replaces its own part, and the count of an hour
+is that of the different requests stored for it.
 
 The watermark trails the newest ingest time by 73 hours (the limit plus the
 hour cut). Creation times do not move it, so a row dated far in the future
-cannot make later rows late; repeats of such a row count once as long as they
-arrive within the limit of each other.
+cannot make later rows late. Such a row can come again after its state is gone;
+it is then stored twice and still counted once.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citydesk.functions import hour_of, parse_datetime
-from citydesk.sources.tables import committed_version, read_stored, replace_parts, write_rows
-from citydesk.streaming.common import checkpoint_dir, read_arrivals, run_to_end
+from citydesk.sources.tables import committed_version, read_stored
+from citydesk.streaming.common import checkpoint_dir, part_sink, read_arrivals, run_to_end
 
 LATENESS_LIMIT_HOURS = 72
 INGEST_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\+00:00$"
@@ -57,14 +58,6 @@ def classify(rows: DataFrame) -> DataFrame:
     ).where(F.col("unique_key").isNotNull() & F.col("created_hour").isNotNull())
 
 
-def _part_sink(table: str, counts):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        folder, n = write_rows(counts(batch), table)
-        replace_parts(batch.sparkSession, table, {f"batch-{batch_id}": [folder]})
-
-    return sink
-
-
 def start_hourly_counts(spark: SparkSession, source_dir: str, root: str, *, max_files: int | None = None) -> list[StreamingQuery]:
     rows = classify(read_arrivals(spark, source_dir, max_files=max_files))
     kept = (
@@ -77,18 +70,15 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, root: str, *, max_
     late = rows.where(F.col("late"))
     kept_q = (
         kept.writeStream.foreachBatch(
-            _part_sink(
-                os.path.join(root, "hour_counts"),
-                lambda b: b.groupBy("created_hour").agg(F.count(F.lit(1)).alias("n")),
-            )
+            part_sink(os.path.join(root, "hour_requests"), lambda b: b.select("created_hour", "unique_key"))
         )
-        .option("checkpointLocation", checkpoint_dir(root, "hour_counts"))
+        .option("checkpointLocation", checkpoint_dir(root, "hour_requests"))
         .trigger(availableNow=True)
         .start()
     )
     late_q = (
         late.writeStream.foreachBatch(
-            _part_sink(os.path.join(root, "late_rows"), lambda b: b.select("created_hour", "unique_key"))
+            part_sink(os.path.join(root, "late_rows"), lambda b: b.select("created_hour", "unique_key"))
         )
         .option("checkpointLocation", checkpoint_dir(root, "late_rows"))
         .trigger(availableNow=True)
@@ -99,11 +89,11 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, root: str, *, max_
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final per-hour distinct requests and rows dropped for lateness."""
-    counts_path = os.path.join(root, "hour_counts")
+    requests_path = os.path.join(root, "hour_requests")
     late_path = os.path.join(root, "late_rows")
-    counts = read_stored(spark, counts_path, "created_hour timestamp_ntz, n bigint").groupBy(
+    counts = read_stored(spark, requests_path, "created_hour timestamp_ntz, unique_key string").groupBy(
         "created_hour"
-    ).agg(F.sum("n").cast("long").alias("request_count"))
+    ).agg(F.count_distinct("unique_key").alias("request_count"))
     if committed_version(spark, late_path) is None:
         late = spark.createDataFrame([], "created_hour timestamp_ntz, late_rows_dropped bigint")
     else:

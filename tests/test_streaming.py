@@ -121,3 +121,16 @@ def test_daily_mart_batch_replay_is_ignored(spark, tmp_path):
     daily_mart.apply_batch(spark, batch, 0, root)
     want = daily_borough_summary(stage_requests(batch))
     assert spark_rows(daily_mart.current_mart(spark, root)) == spark_rows(want)
+
+
+def test_hourly_counts_take_a_request_once_however_late_it_comes_again(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    ahead = {"unique_key": "1", "created_date": "2026-06-01T10:00:00.000"}
+    for day in ("01", "05", "09", "14"):
+        stamp = f"2026-01-{day}T06:00:00+00:00"
+        rows = [request(unique_key=day, created_date=f"2026-01-{day}T05:00:00.000", ingested_at=stamp)]
+        if day in ("01", "14"):
+            rows.append(request(**ahead, ingested_at=stamp))
+        _arrive(frame(spark, rows), source, day)
+    got = {str(r.created_hour)[:10]: r.request_count for r in hourly.run_hourly_counts(spark, source, root, max_files=1).collect()}
+    assert got == {"2026-06-01": 1, "2026-01-01": 1, "2026-01-05": 1, "2026-01-09": 1, "2026-01-14": 1}
