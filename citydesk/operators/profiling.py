@@ -61,18 +61,21 @@ def _unparseable(raw: Column, parsed: Column) -> Column:
     return raw.isNotNull() & parsed.isNull()
 
 
-def load_summary(raw: DataFrame) -> DataFrame:
+def load_summary_measures() -> list[Column]:
     """Size, key count, creation range (as strings) and missing closing dates and coordinates."""
-    return raw.agg(
+    return [
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct("unique_key").alias("distinct_unique_keys"),
         F.min("created_date").alias("min_created_date"),
         F.max("created_date").alias("max_created_date"),
         _count_if(F.col("closed_date").isNull()).alias("rows_missing_closed_date"),
-        _count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias(
-            "rows_missing_coordinates"
-        ),
-    )
+        _count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("rows_missing_coordinates"),
+    ]
+
+
+def load_summary(raw: DataFrame) -> DataFrame:
+    """The load summary of the whole raw table, in one row."""
+    return raw.agg(*load_summary_measures())
 
 
 def key_uniqueness(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citydesk.operators import marts
+from citydesk.operators import marts, version_history
 from citydesk.operators.current_state import latest_versions, merge_into_state, null_key_rows, read_state
 from citydesk.operators.quarantine import split_quarantine
 from citydesk.operators.staging import stage_requests
@@ -90,6 +90,14 @@ def upsert_latest_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_state(spark, os.path.join(root, "state"))
 
 
+def request_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that requests had, stored by a first load and extended by a later one."""
+    table = os.path.join(new_work_dir(spark, "version-history"), "versions")
+    for part in first_load_and_batch(raw(spark, folder)):
+        version_history.extend_history(spark, part, table)
+    return version_history.read_history(spark, table)
+
+
 def current_state_daily_borough_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily borough mart over the newest version of each request."""
     return marts.daily_borough_summary(stage_requests(latest_versions(raw(spark, folder))))
