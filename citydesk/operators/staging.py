@@ -13,7 +13,8 @@ from citydesk.functions import (
     parse_datetime,
     parse_double,
 )
-from citydesk.schema import STAGING_COLUMNS
+from citydesk.functions.expressions import DATETIME_PATTERN, NUMBER_PATTERN, WHITESPACE
+from citydesk.schema import STAGING_COLUMNS, TIME_COLUMNS
 
 # Inclusive box around the city; coordinates outside it are not valid.
 LAT_MIN, LAT_MAX = 40.4, 41.0
@@ -115,6 +116,42 @@ def stage_requests(raw: DataFrame) -> DataFrame:
     )
 
 
+def staging_view_sql(raw_table: str) -> str:
+    """``stage_requests`` as a Spark query over a catalog table, for stored views."""
+    blanks = "".join(f"\\u{ord(c):04x}" for c in WHITESPACE)
+
+    def time(c: str) -> str:
+        text = f"btrim({c}, '{blanks}')"
+        return f"CASE WHEN {text} RLIKE r'{DATETIME_PATTERN}' THEN try_cast({text} AS timestamp_ntz) END"
+
+    def number(c: str) -> str:
+        return f"CASE WHEN {c} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({c} AS double) END"
+
+    def outside(c: str, low: float, high: float) -> str:
+        return f"coalesce(isnan({c}) OR {c} < {low}D OR {c} > {high}D, false)"
+
+    parsed = {
+        **{typed: time(text) for text, typed in TIME_COLUMNS.items()},
+        "borough": f"upper(btrim(borough, '{blanks}'))",
+        "latitude": number("latitude"),
+        "longitude": number("longitude"),
+        "is_closed": f"closed_date IS NOT NULL AND btrim(closed_date, '{blanks}') <> ''",
+        "coordinates_missing": "latitude IS NULL OR longitude IS NULL",
+    }
+    flags = {
+        "has_valid_coordinates": "CASE WHEN coordinates_missing THEN false "
+        f"WHEN {outside('latitude', LAT_MIN, LAT_MAX)} OR {outside('longitude', LON_MIN, LON_MAX)} THEN false "
+        "WHEN latitude IS NULL OR longitude IS NULL THEN CAST(NULL AS boolean) ELSE true END",
+        "days_to_close": "CASE WHEN closed_datetime >= created_datetime THEN "
+        "(datediff(CAST(closed_datetime AS date), CAST(created_datetime AS date)) * 24 "
+        "+ hour(closed_datetime) - hour(created_datetime)) / 24D END",
+        "is_late": "closed_datetime > due_datetime",
+    }
+    inner = ", ".join(f"{parsed[c]} AS {c}" if c in parsed else c for c in [*STAGING_COLUMNS[:-3], "coordinates_missing"])
+    outer = ", ".join([*STAGING_COLUMNS[:-3], *(f"{flag} AS {c}" for c, flag in flags.items())])
+    return f"SELECT {outer} FROM (SELECT {inner} FROM {raw_table})"
+
+
 def filter_dated(stg: DataFrame) -> DataFrame:
     """Rows with a parsed creation time; every mart starts here."""
     return stg.where(F.col("created_datetime").isNotNull())

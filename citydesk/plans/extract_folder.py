@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.operators.profiling import load_summary_measures
-from citydesk.plans.layers import ensure_layers, publish_table
+from citydesk.plans.layers import RAW_TABLE, ensure_layers, publish_table
 from citydesk.schema import RAW_COLUMNS, RAW_SCHEMA
 from citydesk.sources.ndjson import line_is_blank, line_is_good, parse_lines, read_file_lines
 from citydesk.sources.tables import materialize, read_stored, write_table
 
-RAW_TABLE = "request_extract"
 FILE_SCHEMA = ", ".join(f"{c} string" for c in ["file_name", *RAW_COLUMNS])
 
 
@@ -30,9 +29,9 @@ def load_extract_folder(spark: SparkSession, path: str, root: str) -> DataFrame:
     bad = ~line_is_blank(F.col("line")) & ~line_is_good(F.col("line"))
     files = materialize(lines.groupBy("file_name").agg((F.count_if(bad) == 0).alias("loaded")), "checked-files")
     good = lines.join(files.where("loaded"), "file_name", "left_semi").where(~line_is_blank(F.col("line")))
-    table = os.path.join(root, "raw.db", RAW_TABLE)
+    table = os.path.join(root, "raw.db", "request_extract")
     write_table(parse_lines(good, keep=["file_name"]), table, "truncate")
-    publish_table(spark, f"raw.{RAW_TABLE}", table, RAW_SCHEMA)
+    publish_table(spark, RAW_TABLE, table, RAW_SCHEMA)
     added = read_stored(spark, table, FILE_SCHEMA).groupBy("file_name").agg(*load_summary_measures())
     counts = {"total_rows", "distinct_unique_keys", "rows_missing_closed_date", "rows_missing_coordinates"}
     return files.join(added, "file_name", "left").select(

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from citydesk.operators import checks, profiling
 from citydesk.operators.marts import MART_BUILDERS, MART_NAMES
-from citydesk.operators.staging import stage_requests
+from citydesk.operators.staging import stage_requests, staging_view_sql
 from citydesk.plans.common import extract_lines, narrow_staging, raw
-from citydesk.schema import RAW_COLUMNS
+from citydesk.schema import RAW_COLUMNS, RAW_SCHEMA
 from citydesk.sources import file_loads
 from citydesk.sources.tables import committed_version, materialize, new_work_dir, read_stored, stored_folders, write_table
 
 LAYERS = ("raw", "staging", "marts")
+RAW_TABLE = "raw.request_extract"
+
 
 def ensure_layers(spark: SparkSession, root: str) -> None:
     """Create the raw, staging and mart databases if missing, stored below ``root``."""
@@ -25,19 +27,36 @@ def ensure_layers(spark: SparkSession, root: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{location}'")
 
 
-def publish_table(spark: SparkSession, name: str, table_path: str, schema, partition_by: list[str] = ()) -> None:
-    """Point catalog table ``name`` at the newest committed data of a stored table.
+def point_table(spark: SparkSession, name: str, location: str, schema) -> None:
+    """Let catalog table ``name`` read the Parquet data at ``location``.
 
-    The schema is declared, never inferred, so an empty mart publishes too.
+    An existing table is switched by one change of its location, so readers see
+    the old rows or the new ones, and a failure leaves the old ones. (A session
+    that has read the table before sees the old ones until it refreshes it.) It is only
+    created anew when its columns differ. The schema is declared, never
+    inferred, so an empty table publishes too; columns that the data is laid out
+    by are found from its folders.
     """
-    folders = stored_folders(committed_version(spark, table_path))
-    location = os.path.join(table_path, folders[-1])
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{partitioned} LOCATION '{location}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    columns = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    if spark.catalog.tableExists(name):
+        if sorted((f.name, f.dataType.simpleString()) for f in spark.table(name).schema.fields) == sorted(columns):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    declared = ", ".join(f"`{column}` {kind}" for column, kind in columns)
+    spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet LOCATION '{location}'")
+
+
+def publish_table(spark: SparkSession, name: str, table_path: str, schema) -> None:
+    """Point catalog table ``name`` at the newest committed data of a stored table."""
+    newest = stored_folders(committed_version(spark, table_path))[-1]
+    point_table(spark, name, os.path.join(table_path, newest), schema)
+
+
+def publish_staging(spark: SparkSession) -> None:
+    """The staging relation as a stored view over the raw table, for all sessions of the catalog."""
+    spark.sql(f"CREATE OR REPLACE VIEW staging.stage_requests AS {staging_view_sql(RAW_TABLE)}")
 
 
 # Marts stored partitioned by creation date, so date-range slices read only their days.
@@ -51,9 +70,7 @@ def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, Dat
     one that fails leaves all previous tables in place.
     """
     ensure_layers(spark, root)
-    stg = stage_requests(r)
-    stg.createOrReplaceTempView("staging_requests")
-    inputs = narrow_staging(stg)
+    inputs = narrow_staging(stage_requests(r))
     stored, written = {}, {}
     for name in MART_NAMES:
         path = os.path.join(root, "marts.db", name)
@@ -61,7 +78,7 @@ def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, Dat
         by_date = name in DATE_PARTITIONED
         partition_by = ["created_date"] if by_date else []
         write_table(mart, path, "truncate", partition_by=partition_by or None)
-        written[name] = (path, mart.schema, partition_by)
+        written[name] = (path, mart.schema)
         stored[name] = read_stored(spark, path, mart.schema).select(*mart.columns)
     for name, place in written.items():
         publish_table(spark, f"marts.{name}", *place)
@@ -72,6 +89,8 @@ def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staging and the five marts in their layers; one row per mart with its totals."""
     root = new_work_dir(spark, "layers")
     ensure_layers(spark, root)
+    point_table(spark, RAW_TABLE, os.path.join(folder, "request_extract.parquet"), RAW_SCHEMA)
+    publish_staging(spark)
     stored = publish_marts(spark, raw(spark, folder), root)
     return reduce(
         DataFrame.unionByName,
@@ -127,7 +146,12 @@ def nightly_run(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """One scheduled run over the store at ``root``; safe to repeat on the same files."""
     file_root = os.path.join(root, "files")
     file_loads.load_files(spark, lines, file_root)
-    r = file_loads.loaded_rows(spark, file_root).select(*RAW_COLUMNS)
+    raw_path = os.path.join(root, "raw.db", "request_extract")
+    write_table(file_loads.loaded_rows(spark, file_root).select(*RAW_COLUMNS), raw_path)
+    r = read_stored(spark, raw_path, RAW_SCHEMA)
+    ensure_layers(spark, root)
+    publish_table(spark, RAW_TABLE, raw_path, RAW_SCHEMA)
+    publish_staging(spark)
     stored = publish_marts(spark, r, root)
     report = checks.run_data_tests(r, narrow_staging(stage_requests(r)), stored)
     path = os.path.join(root, "test_report")

@@ -1,7 +1,11 @@
+import pytest
 from citydesk.operators import profiling
+from citydesk.operators.staging import stage_requests
 from citydesk.plans import layers
+from citydesk.schema import RAW_SCHEMA
 from citydesk.sources.tables import read_raw_requests
 from helpers import spark_rows
+from rows import EDGE_ROWS, frame
 from test_loads import FILES, lines_frame
 
 
@@ -17,6 +21,34 @@ def test_nightly_run_twice_gives_same_tables(spark, tmp_path):
     assert spark.catalog.tableExists("marts.daily_borough_summary")
 
 
+def test_other_sessions_read_staging(spark, data_root, tmp_path):
+    layers.ensure_layers(spark, str(tmp_path / "layers"))
+    for name in ("edges", "more"):
+        made = frame(spark, EDGE_ROWS if name == "edges" else EDGE_ROWS[:2])
+        made.write.parquet(str(tmp_path / name))
+        layers.point_table(spark, layers.RAW_TABLE, str(tmp_path / name), RAW_SCHEMA)
+        layers.publish_staging(spark)
+        view = spark.newSession().table("staging.stage_requests")
+        assert view.schema.simpleString() == stage_requests(made).schema.simpleString()
+        assert spark_rows(view) == spark_rows(stage_requests(made))
+    layers.build_all_marts(spark, f"{data_root}/sf0.001")
+    assert spark_rows(spark.table("staging.stage_requests")) == spark_rows(stage_requests(read_raw_requests(spark, f"{data_root}/sf0.001")))
+
+
+def test_failed_run_leaves_all_marts(spark, data_root, tmp_path, monkeypatch):
+    raw = read_raw_requests(spark, f"{data_root}/sf0.001")
+    layers.publish_marts(spark, raw, str(tmp_path / "first"))
+    before = {name: spark_rows(spark.table(f"marts.{name}")) for name in layers.MART_NAMES}
+
+    def fail(inputs):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setitem(layers.MART_BUILDERS, layers.MART_NAMES[-1], fail)
+    with pytest.raises(RuntimeError):
+        layers.publish_marts(spark, raw.limit(5), str(tmp_path / "second"))
+    assert {name: spark_rows(spark.newSession().table(f"marts.{name}")) for name in layers.MART_NAMES} == before
+
+
 def test_quality_report_matches_each_profile(spark, data_root):
     folder = f"{data_root}/sf0.001"
     report = {(r.profile, r.measure): r.value for r in layers.raw_quality_report(spark, folder).collect()}
