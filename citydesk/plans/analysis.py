@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citydesk.operators import analytics, board_map, clusters, hotspots, marts, models, reports, sampling, sketches, survival
+from citydesk.operators import analytics, board_map, clusters, hotspots, marts, models, reports, restatements, sampling, sketches, survival
 from citydesk.operators.current_state import latest_versions
 from citydesk.operators.staging import stage_requests
 from citydesk.plans.common import materialize, population, raw, staged
@@ -42,6 +42,14 @@ def closure_curve_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     return survival.closure_curve_by_agency(stage_requests(latest_versions(raw(spark, folder))))
 
 
+def board_response_equity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.board_response_equity(stage_requests(latest_versions(raw(spark, folder))), population(spark, folder))
+
+
+def daily_mart_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.daily_mart_restatements(raw(spark, folder))
+
+
 def month_over_month_change(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.month_over_month_change(marts.monthly_borough_summary(staged(spark, folder)))
 

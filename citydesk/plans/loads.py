@@ -67,6 +67,10 @@ def extract_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     return ndjson.extract_file_validation(extract_lines(spark, folder))
 
 
+def extract_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return ndjson.field_inventory(extract_lines(spark, folder))
+
+
 def idempotent_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load extract files by content, once each, into a fresh store."""
     root = new_work_dir(spark, "file-load")
