@@ -32,11 +32,6 @@ NEGATIVE_CHECK_COUNTS = [
 ]
 
 
-def assert_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is NULL."""
-    return df.where(F.col(col).isNull())
-
-
 def assert_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of ``col`` that occur on more than one row, with their row count."""
     return (

@@ -1,4 +1,4 @@
-"""The reporting marts, each a configuration of ``summarize``.
+"""The reporting marts, each the standard measures at its own grain.
 
 Every mart takes the staging relation (see ``stage_requests``), keeps rows
 with a parsed creation time and groups them at its own grain.
@@ -6,12 +6,15 @@ with a parsed creation time and groups them at its own grain.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions import day_of, hour_of
-from citydesk.operators.measures import summarize
-from citydesk.operators.staging import fill_unknown_dimensions
+from citydesk.operators.measures import count_by_hours, finish_counts, summarize
+from citydesk.operators.staging import HOURS, fill_unknown_dimensions
+from citydesk.schema import COUNT_MEASURES
 
 MART_NAMES = [
     "daily_borough_summary",
@@ -90,28 +93,16 @@ def agency_performance(stg: DataFrame) -> DataFrame:
 
 def hourly_complaint_summary(stg: DataFrame) -> DataFrame:
     """Fine grain: date, wall-clock hour, borough, agency, name, type and status; no p90."""
-    return summarize(
-        stg,
-        [
-            day_of("created_datetime").alias("created_date"),
-            hour_of("created_datetime").alias("created_hour"),
-            "borough",
-            "agency",
-            "agency_name",
-            "complaint_type",
-            "status",
-        ],
-        with_p90=False,
-    )
+    keys = MART_KEYS["hourly_complaint_summary"]
+    times = [day_of("created_datetime").alias("created_date"), hour_of("created_datetime").alias("created_hour")]
+    return finish_counts(count_by_hours(stg, [*times, *keys[2:]]), keys, with_p90=False)
 
 
 def daily_geography_complaint_summary(stg: DataFrame) -> DataFrame:
     """Per date and six trimmed labels, NULL or blank shown as UNKNOWN."""
     prepared = fill_unknown_dimensions(stg, GEOGRAPHY_LABELS)
-    return summarize(
-        prepared,
-        [day_of("created_datetime").alias("created_date"), *GEOGRAPHY_LABELS],
-    )
+    counted = count_by_hours(prepared, [day_of("created_datetime").alias("created_date"), *GEOGRAPHY_LABELS])
+    return finish_counts(counted, MART_KEYS["daily_geography_complaint_summary"])
 
 
 def monthly_borough_summary(stg: DataFrame) -> DataFrame:
@@ -122,6 +113,24 @@ def monthly_borough_summary(stg: DataFrame) -> DataFrame:
     )
 
 
+SLICERS = ["created_month", "borough", "agency", "complaint_type"]
+
+
+def slicer_cube(stg: DataFrame) -> DataFrame:
+    """The standard measures for every combination of the dashboard's slicers; NULL stands for all values.
+
+    The rows are counted once at the finest grain. Those counts are what every
+    subset of slicers adds up, so its medians are those of the requests.
+    """
+    prepared = fill_unknown_dimensions(stg, SLICERS[1:])
+    month = F.trunc(day_of("created_datetime"), "month").alias("created_month")
+    counted = count_by_hours(prepared, [month, *SLICERS[1:]])
+    subsets = [[*kept, HOURS] for size in range(len(SLICERS) + 1) for kept in combinations(SLICERS, size)]
+    summed = [F.sum(c).alias(c) for c in COUNT_MEASURES]
+    cube = counted.groupingSets(subsets, *SLICERS, HOURS).agg(*summed)
+    return finish_counts(cube, SLICERS)
+
+
 MART_BUILDERS = {
     "daily_borough_summary": daily_borough_summary,
     "complaint_type_summary": complaint_type_summary,
@@ -196,3 +205,15 @@ MONTHLY_BOROUGH_SUMMARY_SQL = _mart_sql(
     "date_trunc('month', created_datetime)::DATE AS created_month, borough",
     "date_trunc('month', created_datetime)::DATE, borough",
 )
+_SLICER_LABELS_SQL = ", ".join(
+    f"coalesce(nullif(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), ''), 'UNKNOWN') AS {c}"
+    for c in SLICERS[1:]
+)
+SLICER_CUBE_SQL = (
+    _mart_sql(", ".join(SLICERS), "CUBE (" + ", ".join(SLICERS) + ") HAVING count(*) > 0").replace(
+        "dated AS (SELECT * FROM staged WHERE created_datetime IS NOT NULL)",
+        "dated AS (SELECT * EXCLUDE (" + ", ".join(SLICERS[1:]) + "), date_trunc('month', created_datetime)::DATE AS created_month, "
+        + _SLICER_LABELS_SQL
+        + " FROM staged WHERE created_datetime IS NOT NULL)",
+    )
+)

@@ -12,13 +12,18 @@ hours so that means, quantiles and rounding are exact:
 
 The aggregation is a normal partial/final hash aggregate, so a group that
 holds a third of all rows is pre-aggregated in every task before the shuffle.
+
+Marts with very many small groups count per group and closing hour instead
+(``count_by_hours``) and find the quantiles from running counts
+(``finish_counts``). That holds no buffer per group, and such counts add up:
+a coarser grain can be finished from those of a finer one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions import ratio_half_up
@@ -26,6 +31,10 @@ from citydesk.operators.staging import HOURS, filter_dated, with_close_hours
 from citydesk.schema import COUNT_MEASURES
 
 
+#: Quantiles of closing times that the marts report.
+QUANTILES = {"median": 0.5, "p90": 0.9}
+
+
 def quantile_disc(col: str, p: float) -> Column:
     """Value at rank ceil(p * n) of the non-NULL values, as a double."""
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
@@ -91,9 +100,7 @@ def summarize(
     durations (avg, median and optionally p90), optionally request_share,
     then closed_request_share and late_closed_request_share.
     """
-    quantiles = {"median": 0.5}
-    if with_p90:
-        quantiles["p90"] = 0.9
+    quantiles = QUANTILES if with_p90 else {"median": QUANTILES["median"]}
     rows = filter_dated(stg) if dated_only else stg
     rows = with_close_hours(rows)
     agg = rows.groupBy(*keys).agg(
@@ -101,17 +108,48 @@ def summarize(
     )
     key_cols = agg.columns[: len(keys)]
     extra_names = [agg.columns[len(keys) + len(COUNT_MEASURES) + i] for i in range(len(extra_aggs))]
-    cols: list[Column] = [F.col(c) for c in key_cols]
-    cols += [F.col(c) for c in COUNT_MEASURES]
-    cols += [F.col(c) for c in extra_names]
+    cols: list[Column] = [F.col(c) for c in [*key_cols, *COUNT_MEASURES, *extra_names]]
     cols += [v.alias(k) for k, v in finish_durations(quantiles).items()]
     if with_request_share:
-        total = agg.select(F.sum("request_count")).scalar()
+        # Over the groups, of which labels have few; the rows are not read again for their number.
+        total = F.sum("request_count").over(Window.partitionBy())
         cols.append(ratio_half_up(F.col("request_count"), total, 4).alias("request_share"))
     cols += [v.alias(k) for k, v in finish_shares().items()]
     return agg.select(*cols)
 
 
+def count_by_hours(stg: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The standard counts of dated rows per group and whole closing hours (NULL when not closed in order)."""
+    return with_close_hours(filter_dated(stg)).groupBy(*keys, HOURS).agg(*count_aggregates())
+
+
+def finish_counts(counted: DataFrame, keys: Sequence[str], *, with_p90: bool = True) -> DataFrame:
+    """The standard measures per group from its counts by closing hour, with the columns of ``summarize``.
+
+    A quantile is the first hour at which the running count reaches its rank.
+    Sorting may spill, so a group may have any number of hours.
+    """
+    quantiles = QUANTILES if with_p90 else {"median": QUANTILES["median"]}
+    group = Window.partitionBy(*keys)
+    timed = F.when(F.col(HOURS).isNotNull(), F.col("request_count"))
+    ranked = counted.withColumns({
+        "_hours_upto": F.sum(timed).over(group.orderBy(HOURS).rowsBetween(Window.unboundedPreceding, 0)),
+        "_hours_all": F.sum(timed).over(group),
+    })
+    reached = {
+        name: F.min(F.when(F.col("_hours_upto") >= F.ceil(F.col("_hours_all") * F.lit(p)), F.col(HOURS))).alias(f"_q_{name}")
+        for name, p in quantiles.items()
+    }
+    agg = ranked.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in COUNT_MEASURES],
+        F.sum(F.col(HOURS) * F.col("request_count")).alias("_hours_sum"),
+        F.first("_hours_all").alias("_hours_n"),
+        *reached.values(),
+    )
+    finished = {**finish_durations(quantiles), **finish_shares()}
+    return agg.select(*keys, *COUNT_MEASURES, *[v.alias(k) for k, v in finished.items()])
+
+
 def measures_sql(keys_sql: str, *, with_p90: bool = True, extra_sql: str = "",
                  with_request_share: bool = False, source: str = "staged") -> str:
     """DuckDB select list computing the standard measures, for reference queries.
@@ -147,57 +185,3 @@ def measures_sql(keys_sql: str, *, with_p90: bool = True, extra_sql: str = "",
         " AS late_closed_request_share"
     )
     return f"SELECT {keys_sql}, " + ", ".join(parts)
-
-
-# Small building blocks used across profiles, checks and reports.
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
-    """Rows per key combination; NULL is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def filter_groups(agg: DataFrame, cond: Column) -> DataFrame:
-    """Keep aggregated groups meeting ``cond`` (a HAVING clause)."""
-    return agg.where(cond)
-
-
-def share_of_total(agg: DataFrame, count_col: str, out: str = "request_share", places: int = 4,
-                   scale: int = 1) -> DataFrame:
-    """``scale * count / total of count``, rounded half up, the total taken over all rows of ``agg``.
-
-    The total is a scalar subquery, so no row-level window or cross join is
-    needed and rows stay partitioned.
-    """
-    total = agg.select(F.sum(count_col)).scalar()
-    return agg.withColumn(out, ratio_half_up(F.col(count_col) * F.lit(scale), total, places))
-
-
-def percent_of_total(agg: DataFrame, count_col: str, out: str = "percent_of_rows") -> DataFrame:
-    """As ``share_of_total`` as a percentage to 2 places."""
-    return share_of_total(agg, count_col, out, places=2, scale=100)
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
-def top_k(df: DataFrame, measure: str, k: int, tie_keys: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` rows with the largest ``measure``, ties broken by ``tie_keys`` ascending, NULL first.
-
-    Planned as a top-k sort that keeps ``k`` rows per task before merging.
-    """
-    order = [F.col(measure).desc()] + [F.col(c).asc_nulls_first() for c in tie_keys]
-    return df.orderBy(*order).limit(k)
-
-
-def union_tagged(named: dict[str, DataFrame], key_cols: dict[str, str], tag: str = "model_name",
-                 key: str = "grain_value", cols: Sequence[str] = ()) -> DataFrame:
-    """Stack several frames, each tagged with its name and its key cast to text."""
-    from functools import reduce
-
-    parts = [
-        df.select(F.lit(name).alias(tag), F.col(key_cols[name]).cast("string").alias(key), *cols)
-        for name, df in named.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -180,6 +181,50 @@ def drill_down(mart: DataFrame, dims: Sequence[str]) -> DataFrame:
     return mart.groupBy(*dims).agg(*[F.sum(c).cast("long").alias(c) for c in DRILL_COUNTS])
 
 
+#: Visuals of each dashboard page: name, the mart it reads and how it is made from that.
+PAGES = {
+    "Citywide Overview": [
+        ("citywide_kpis", "daily_borough_summary", citywide_kpis),
+        ("daily_trend", "daily_borough_summary", daily_trend),
+        ("borough_comparison", "daily_borough_summary", borough_comparison),
+    ],
+    "Complaint Type Analysis": [
+        ("rank_complaint_types", "complaint_type_summary", rank_complaint_types),
+        ("complaint_type_detail", "complaint_type_summary", complaint_type_detail),
+    ],
+    "Agency Performance": [
+        ("rank_agencies", "agency_performance", rank_agencies),
+        ("agency_detail", "agency_performance", agency_detail),
+    ],
+    "Borough Trend Detail": [
+        ("borough_daily_trend", "daily_borough_summary", borough_daily_trend),
+        ("borough_date_matrix", "daily_borough_summary", borough_date_matrix),
+    ],
+}
+
+FIGURE_LABELS = {"created_date": "date", "borough": "string", "complaint_type": "string", "agency": "string", "agency_name": "string"}
+
+
+def as_figures(visual: DataFrame) -> DataFrame:
+    """A visual's labels (NULL for those it lacks) and one row for each of its numbers."""
+    measures = [c for c in visual.columns if c not in FIGURE_LABELS]
+    labels = [
+        (F.col(c) if c in visual.columns else F.lit(None)).cast(kind).alias(c) for c, kind in FIGURE_LABELS.items()
+    ]
+    numbers = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+    return visual.select(*labels, F.inline(numbers))
+
+
+def page_figures(marts: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of all dashboard pages, from the stored marts."""
+    parts = [
+        as_figures(build(marts[mart])).select(F.lit(page).alias("page"), F.lit(visual).alias("visual"), "*")
+        for page, visuals in PAGES.items()
+        for visual, mart, build in visuals
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _over(mart_sql: str) -> str:
     return f"({mart_sql}) m"
 

@@ -167,11 +167,6 @@ def fill_unknown_dimensions(df: DataFrame, cols: list[str], default: str = "UNKN
     return df.withColumns({c: default_if_blank(F.col(c), default) for c in cols})
 
 
-def filter_valid_durations(stg: DataFrame) -> DataFrame:
-    """Rows whose creation and closing times both parse and are in order."""
-    return stg.where(F.col("closed_datetime") >= F.col("created_datetime"))
-
-
 # DuckDB SQL computing the staging relation from a raw table named
 # request_extract, used by tests as an independent statement of the rules.
 # It ends in a CTE named ``staged`` (with ``close_hours``) that other

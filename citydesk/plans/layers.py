@@ -63,6 +63,18 @@ def publish_staging(spark: SparkSession) -> None:
 DATE_PARTITIONED = {"daily_borough_summary", "hourly_complaint_summary", "daily_geography_complaint_summary"}
 
 
+def write_mart(mart: DataFrame, name: str, path: str) -> None:
+    """Store a mart, dated ones in a folder for each creation date.
+
+    Spark deals the rows by date before it writes, so a day has few files, and a
+    very large day still goes to several tasks.
+    """
+    if name in DATE_PARTITIONED:
+        write_table(mart.hint("rebalance", "created_date"), path, partition_by=["created_date"])
+    else:
+        write_table(mart, path)
+
+
 def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, DataFrame]:
     """Stage ``r`` once, write all marts, then publish them; return the stored marts.
 
@@ -75,9 +87,7 @@ def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, Dat
     for name in MART_NAMES:
         path = os.path.join(root, "marts.db", name)
         mart = MART_BUILDERS[name](inputs)
-        by_date = name in DATE_PARTITIONED
-        partition_by = ["created_date"] if by_date else []
-        write_table(mart, path, "truncate", partition_by=partition_by or None)
+        write_mart(mart, name, path)
         written[name] = (path, mart.schema)
         stored[name] = read_stored(spark, path, mart.schema).select(*mart.columns)
     for name, place in written.items():
@@ -85,13 +95,18 @@ def publish_marts(spark: SparkSession, r: DataFrame, root: str) -> dict[str, Dat
     return stored
 
 
-def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish staging and the five marts in their layers; one row per mart with its totals."""
-    root = new_work_dir(spark, "layers")
+def publish_layers(spark: SparkSession, r: DataFrame, root: str, location: str) -> dict[str, DataFrame]:
+    """Publish raw requests ``r``, stored at ``location``, their staging view and all marts; return the stored marts."""
     ensure_layers(spark, root)
-    point_table(spark, RAW_TABLE, os.path.join(folder, "request_extract.parquet"), RAW_SCHEMA)
+    point_table(spark, RAW_TABLE, location, RAW_SCHEMA)
     publish_staging(spark)
-    stored = publish_marts(spark, raw(spark, folder), root)
+    return publish_marts(spark, r, root)
+
+
+def build_all_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish staging and the five marts in their layers; one row per mart with its totals."""
+    location = os.path.join(folder, "request_extract.parquet")
+    stored = publish_layers(spark, raw(spark, folder), new_work_dir(spark, "layers"), location)
     return reduce(
         DataFrame.unionByName,
         [

@@ -1,4 +1,4 @@
-"""Mart, profile, check and dashboard jobs over the request tables in a folder."""
+"""Mart, profile and check jobs over the request tables in a folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citydesk.operators import checks, marts, profiling, reports
+from citydesk.operators import checks, marts, profiling
 from citydesk.plans.common import build_marts_once, raw, staged, stored_marts
 from citydesk.sources.tables import new_work_dir, read_stored, read_table, write_table
 
@@ -148,52 +148,3 @@ def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, "data-tests"), "test_report")
     write_table(report, path, "truncate")
     return read_stored(spark, path)
-
-
-# Dashboard queries.
-
-
-def slice_geography_mart(spark: SparkSession, folder: str) -> DataFrame:
-    geo = marts.daily_geography_complaint_summary(staged(spark, folder))
-    return reports.slice_mart(geo, dates=("2026-02-01", "2026-02-14"), borough="EASTBANK")
-
-
-def citywide_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.citywide_kpis(daily_borough_summary(spark, folder))
-
-
-def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_trend(daily_borough_summary(spark, folder))
-
-
-def borough_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.borough_comparison(daily_borough_summary(spark, folder))
-
-
-def borough_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.borough_daily_trend(daily_borough_summary(spark, folder))
-
-
-def borough_date_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.borough_date_matrix(daily_borough_summary(spark, folder))
-
-
-def rank_complaint_types(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rank_complaint_types(complaint_type_summary(spark, folder))
-
-
-def complaint_type_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.complaint_type_detail(complaint_type_summary(spark, folder))
-
-
-def rank_agencies(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rank_agencies(agency_performance(spark, folder))
-
-
-def agency_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.agency_detail(agency_performance(spark, folder))
-
-
-def drill_down_council_district(spark: SparkSession, folder: str) -> DataFrame:
-    geo = marts.daily_geography_complaint_summary(staged(spark, folder))
-    return reports.drill_down(geo, ["created_date", "council_district"])
