@@ -12,6 +12,11 @@ are compared:
   min-hash, so lines that share most of their runs nearly always have one in
   common. The more edits are spread over a line, the more likely it is missed.
 
+Of two longer lines with a mark in common, the SimHashes of their runs of
+``GRAM`` characters are compared before their texts are fetched. At most
+``MOST_BITS`` of ``BITS`` may differ, which 999 of 1,000 lines with the most
+edits allowed keep to.
+
 Lines that share a mark are dealt to tiles of about ``BLOCK_LINES``, and every
 tile is compared with every other one, so no task grows with a crowded mark.
 
@@ -30,7 +35,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import cache
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from os.path import commonprefix
 
 import numpy as np
@@ -57,6 +63,10 @@ LAST_PLACE = (1 << PLACE_BITS) - 1
 #: Characters whose runs are hashed at once.
 PIECE = 1 << 20
 BLOCK_LINES = 2000
+#: A SimHash: its bits, the characters of a run that votes, and the bits in which near-equal lines may differ.
+BITS, GRAM, MOST_BITS = 256, 5, 98
+#: Votes are added up in as many counters as there are bits; every bit is the sign of their sum with these signs.
+SIGNS = np.where(mix(np.arange(1, BITS * BITS + 1, dtype=np.uint64)) & np.uint64(1), 1, -1).astype(np.float32).reshape(BITS, BITS)
 #: Possible partners before it that a line is paired with at once, mark by mark; more are looked at only where they can still connect groups.
 PARTNERS = 2
 #: Lines that one task compares, mark by mark, and the same where it verifies them too.
@@ -68,7 +78,7 @@ KINDS = 512
 #: For every character the one that stands for it: letters and line feeds themselves, any digit 0, all others a space.
 PLAIN = np.array([ord("0") if c.isdecimal() else ord(c) if c.isalnum() or c == "\n" else ord(" ") for c in map(chr, range(sys.maxunicode + 1))], np.uint32)
 
-LINE = "struct<no:int,key:long,size:int,marks:array<long>>"
+LINE = "struct<no:int,key:long,size:int,marks:array<long>,simhash:binary>"
 
 
 def plain_lines(text: str | None) -> list[str]:
@@ -191,13 +201,42 @@ def line_marks(lines: list[str]) -> list[np.ndarray]:
     return np.split(np.concatenate(found)[order].view(np.int64), bounds)
 
 
+def simhashes(lines: list[str]) -> np.ndarray:
+    """The SimHash of every line, a row of bytes: lines that share most of their runs differ in few bits."""
+    votes = np.zeros((len(lines), BITS), np.float32)
+    # A long line comes in pieces that overlap, so that every run is whole in one of them.
+    pieces = [(i, line[at : at + PIECE + GRAM - 1]) for i, line in enumerate(lines) for at in range(0, len(line) - GRAM + 1, PIECE)]
+    block = np.cumsum([len(text) for _, text in pieces]) // PIECE
+    for _, held in groupby(zip(block.tolist(), pieces, strict=True), key=itemgetter(0)):
+        numbers, texts = zip(*(piece for _, piece in held), strict=True)
+        piece = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+        hashes = shingle_hashes(_codes(list(texts)), GRAM)
+        whole = piece[: len(hashes)] == piece[GRAM - 1 :]
+        hashes, piece = hashes[whole], piece[: len(hashes)][whole]
+        counter = piece * BITS + (hashes % np.uint64(BITS)).astype(np.int64)
+        sign = 1.0 - 2.0 * (hashes >> np.uint64(63))
+        np.add.at(votes, np.array(numbers), np.bincount(counter, sign, len(texts) * BITS).reshape(-1, BITS))
+    return np.packbits(votes @ SIGNS > 0, axis=1)
+
+
+def _alike(simhash: np.ndarray, one: np.ndarray, other: np.ndarray | int, size: np.ndarray) -> np.ndarray:
+    """Whether the lines with these numbers can be near-equal by their SimHashes; short ones always can."""
+    apart = np.bitwise_count(simhash[one] ^ simhash[other]).sum(axis=1)
+    return (apart <= MOST_BITS) | (np.minimum(size[one], size[other]) < SHORT)
+
+
+def _simhash_words(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint64).reshape(-1, BITS // 64)
+
+
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = [[single_spaced(line) for line in plain_lines(text)] for text in batch["text"]]
         lines = [line for own in texts for line in own]
-        found = zip(lines, line_keys(lines).view(np.int64).tolist(), line_marks(lines), strict=True)
+        found = zip(lines, line_keys(lines).view(np.int64).tolist(), line_marks(lines), simhashes(lines), strict=True)
         out = [
-            [{"no": no, "key": key, "size": len(line), "marks": marks} for no, (line, key, marks) in enumerate(islice(found, len(own))) if line]
+            [{"no": no, "key": key, "size": len(line), "marks": marks, "simhash": bits.tobytes()}
+             for no, (line, key, marks, bits) in enumerate(islice(found, len(own))) if line]
             for own in texts
         ]
         yield pd.DataFrame(
@@ -231,13 +270,14 @@ def may_be_near(one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndar
 
 
 def _near_pairs(table: pd.DataFrame, partners: int) -> pd.DataFrame:
-    """Pairs of lines of a block with like lengths and the mark at about the same place.
+    """Pairs of lines of a block with like lengths and SimHashes and the mark at about the same place.
 
     A line is paired with ``partners`` of the lines before it; both ends of a pair left out are returned with null as
     the other line.
     """
     table = table.sort_values(["block", "key"], ignore_index=True)
     block, key, size, place, part = (table[c].to_numpy() for c in ("block", "key", "size", "place", "part"))
+    simhash = _simhash_words(table["simhash"])
     met = np.zeros(len(key), np.int64)
     found, more, apart, left = [], [], 1, np.arange(len(block) - 1)
     while len(left):
@@ -247,6 +287,8 @@ def _near_pairs(table: pd.DataFrame, partners: int) -> pd.DataFrame:
         most = np.maximum(size[one], size[other]) * MOST_EDITS
         fits = (np.abs(size[one] - size[other]) <= most) & (np.abs(place[one] - place[other]) <= most) & (part[one] != part[other])
         one, other = one[fits], other[fits]
+        fits = _alike(simhash, one, other, size)
+        one, other = one[fits], other[fits]
         late = met[other] >= partners
         more += [one[late], other[late]]
         one, other = one[~late], other[~late]
@@ -265,6 +307,7 @@ def _connecting_links(table: pd.DataFrame) -> pd.DataFrame:
     """Links between near-equal lines of a block whose groups nothing else in the table connects."""
     table = table.sort_values(["block", "key"], ignore_index=True)
     block, key, size, place, part, line = (table[c].to_numpy() for c in ("block", "key", "size", "place", "part", "line"))
+    simhash = _simhash_words(table["simhash"])
     group = np.unique(table["line_group"], return_inverse=True)[1]
     different = table.drop_duplicates("key")
     counts, own = run_counts(different["line"].tolist()), pd.Index(different["key"]).get_indexer(key)
@@ -277,6 +320,8 @@ def _connecting_links(table: pd.DataFrame) -> pd.DataFrame:
             most = np.maximum(size[rest], size[at]) * MOST_EDITS
             fits = (np.abs(size[rest] - size[at]) <= most) & (np.abs(place[rest] - place[at]) <= most)
             rest, most = rest[fits], most[fits]
+            fits = _alike(simhash, rest, at, size)
+            rest, most = rest[fits], most[fits]
             fits = may_be_near(counts[own[rest]], counts[own[at]], most)
             for other, edits in zip(rest[fits].tolist(), most[fits].tolist(), strict=True):
                 if group[other] != group[at] and within_edits(line[at], line[other], int(edits)):
@@ -294,15 +339,17 @@ def deal_blocks(lines: DataFrame, task_lines: int) -> DataFrame:
     marked = lines.select("*", F.explode("marks").alias("mark")).drop("marks")
     marked = marked.withColumn("place", F.col("mark").bitwiseAND(F.lit(LAST_PLACE)).cast("int"))
     marked = marked.withColumn("mark", F.shiftright("mark", PLACE_BITS))
-    sizes = marked.groupBy("mark").agg(F.ceil(F.count("*") / BLOCK_LINES).alias("parts"))
-    crowded = materialize(sizes.filter("parts > 1"), "crowded-marks")
-    tasks = -(-marked.count() // task_lines) or 1
-    usual = marked.join(crowded, "mark", "left_anti").withColumns({"block": F.col("mark"), "part": F.col("key")})
-    cut = marked.join(crowded, "mark").withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")))
+    # Most marks are those of a single line, which has nothing to be compared with.
+    sizes = marked.groupBy("mark").agg(F.count("*").alias("held")).filter("held > 1")
+    shared = materialize(sizes.withColumn("parts", F.ceil(F.col("held") / BLOCK_LINES)), "shared-marks")
+    tasks = -(-(shared.agg(F.sum("held")).first()[0] or 0) // task_lines) or 1
+    marked = marked.join(shared.drop("held"), "mark")
+    usual = marked.filter("parts = 1").withColumns({"block": F.col("mark"), "part": F.col("key")})
+    cut = marked.filter("parts > 1").withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")))
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     cut = cut.withColumn("block", F.xxhash64("mark", F.least("own", "other"), F.greatest("own", "other")))
     cut = cut.withColumn("part", F.when(F.col("own") == F.col("other"), F.col("key")).otherwise(F.col("own")))
-    dealt = usual.drop("mark").unionByName(cut.drop("mark", "parts", "own", "other"))
+    dealt = usual.drop("mark", "parts").unionByName(cut.drop("mark", "parts", "own", "other"))
     return dealt.withColumn("task", F.pmod(F.xxhash64("block"), F.lit(tasks)))
 
 
@@ -379,7 +426,7 @@ def group_lines(different: DataFrame, rows: DataFrame) -> DataFrame:
     Lines with very many possible partners are first paired with a few of them. That connects nearly all of their
     group, so only pairs between groups still apart are left to verify, not all pairs of a group.
     """
-    dealt = deal_blocks(different.select("key", "size", "marks"), TASK_LINES)
+    dealt = deal_blocks(different.select("key", "size", "marks", "simhash"), TASK_LINES)
     near = dealt.groupBy("task").applyInPandas(lambda t: _near_pairs(t, PARTNERS), "a long, b long")
     found = materialize(near.distinct(), "near-lines")
     links = _near_equal_pairs(found.filter("b IS NOT NULL"), different, rows)
@@ -387,7 +434,7 @@ def group_lines(different: DataFrame, rows: DataFrame) -> DataFrame:
     unfinished = found.filter("b IS NULL").select(F.col("a").alias("key"))
     if unfinished.isEmpty():
         return groups
-    apart = different.select("key", "size", "marks").join(line_texts(unfinished, different, rows), "key").join(groups, "key", "left")
+    apart = different.select("key", "size", "marks", "simhash").join(line_texts(unfinished, different, rows), "key").join(groups, "key", "left")
     apart = materialize(apart.withColumn("line_group", F.coalesce("line_group", "key")), "unfinished-lines")
     rest = deal_blocks(apart, TASK_TEXTS).groupBy("task").applyInPandas(lambda t: _connecting_links(t), "a long, b long")
     links = links.unionByName(materialize(rest, "near-equal-lines"))
@@ -404,7 +451,7 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     scanned = materialize(scanned, "scanned-lines")
     lines = scanned.select("id", "text_key", F.inline("lines"))
     place = F.struct(F.col("id").isNull().alias("nameless"), "id", "no", "text_key")
-    marks = [F.first(c).alias(c) for c in ("size", "marks")]
+    marks = [F.first(c).alias(c) for c in ("size", "marks", "simhash")]
     different = materialize(lines.groupBy("key").agg(*marks, F.min(place).alias("first")), "different-lines")
     groups = group_lines(different, rows)
     named = different.join(groups, "key", "left").select("key", "first", F.coalesce("line_group", "key").alias("line_group"))

@@ -47,13 +47,28 @@ def test_near_equal_lines_of_every_length_meet():
 def test_marks_of_very_long_lines_do_not_depend_on_pieces(monkeypatch):
     lines = ["one two three " * 40 + str(i) + " four" * 50 for i in range(5)] + ["", "short"]
     want = [x.tolist() for x in line_dedup.line_marks(lines)]
+    bits = line_dedup.simhashes(lines).tolist()
     monkeypatch.setattr(line_dedup, "PIECE", 100)
     assert [x.tolist() for x in line_dedup.line_marks(lines)] == want
+    assert line_dedup.simhashes(lines).tolist() == bits
+
+
+def test_simhashes_of_near_equal_lines_are_close():
+    # Made-up lines of random words, one side with the most edits allowed.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(500)]
+    lines = [" ".join(rng.choices(words, k=rng.randint(10, 80))) for _ in range(2000)]
+    others = [edited(line, len(line) // 10, rng) for line in lines]
+    apart = np.bitwise_count(line_dedup.simhashes(lines) ^ line_dedup.simhashes(others)).sum(axis=1)
+    assert np.mean(apart <= line_dedup.MOST_BITS) >= 0.995
+    apart = np.bitwise_count(line_dedup.simhashes(lines) ^ line_dedup.simhashes(lines[1:] + lines[:1])).sum(axis=1)
+    assert np.mean(apart <= line_dedup.MOST_BITS) <= 0.1
+    assert line_dedup.simhashes([]).shape == (0, line_dedup.BITS // 8)
 
 
 def test_keys_of_close_lines_stay_exact_beside_pairs_left_out():
     keys = (1 << 62) + np.arange(5)
-    table = pd.DataFrame({"block": 1, "key": keys, "size": 50, "place": 0, "part": keys})
+    table = pd.DataFrame({"block": 1, "key": keys, "size": 50, "place": 0, "part": keys, "simhash": bytes(line_dedup.BITS // 8)})
     pairs = line_dedup._near_pairs(table, partners=2)
     full = pairs.dropna()
     assert set(full["a"]) | set(full["b"]) == set(keys.tolist())
