@@ -2,114 +2,100 @@
 
 The stream delivers rows by ingest day, in any order within a day. A version of
 a request falls due at the later of its due time and its ingest time, unless a
-newer version was ingested by then. That is certain once the ingest clock has
-left the day, so the watermark stands at the start of the newest day, and a
-timer per request decides when it passes the moment; no further row of the
-request is needed. Once the newest day has been delivered whole, ``close_day``
-moves the clock on to its last ingest time.
-
-The state of a request holds its undecided versions, and after its alert only
-the fact. Alerts are stored one part per batch, so a repeated batch replaces its
-own part.
+newer version was ingested by then. That is certain for all moments before the
+newest day of earlier batches, so the last rows of a day can still come in the
+batch after the one that begins the next day. No further row of the request is
+needed. Once the newest day has been delivered whole, ``close_day`` moves the
+clock on to its last ingest time.
+
+Between batches a stored table keeps the versions that are not decided yet: those
+that wait for their moment, and those whose day may still bring newer rows. Each
+batch writes its own part of that table and of the alerts from the part of the
+batch before, so a repeated batch replaces both and raises no alert twice.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from citydesk.functions import parse_datetime
 from citydesk.operators.current_state import RANKED
 from citydesk.operators.staging import flag_closed
-from citydesk.sources.tables import committed_version, read_stored, write_table
-from citydesk.streaming.common import checkpoint_dir, part_sink, read_arrivals, run_to_end
+from citydesk.schema import RAW_COLUMNS
+from citydesk.sources.tables import commit_parts, committed_version, read_stored, replace_parts, write_rows, write_table
+from citydesk.streaming.common import checkpoint_dir, read_arrivals, run_to_end
 from citydesk.streaming.hourly import ingest_instant
 
 ALERTS_SCHEMA = "unique_key string, agency string, due_datetime timestamp_ntz, alerted_at timestamp_ntz"
 CLOCK_SCHEMA = "last_time timestamp_ntz"
+#: Undecided versions with the moment of their alert, if any, and one row without a request that holds the clock:
+#: the newest day so far, and the time before which all moments are decided.
+UNDECIDED_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", moment timestamp_ntz, newest timestamp_ntz, decided timestamp_ntz"
 #: Columns that decide between rows of one request and ingest time, the greatest winning.
 TIE_COLUMNS = RANKED[1:]
-MILLISECOND, DAY = 1_000, 86_400_000_000
+START = dt.datetime(1, 1, 1)
 
 
-def _micros(c: Column) -> Column:
-    """A zone-less time, read as UTC, in microseconds since 1970."""
-    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    minutes = (F.hour(c) * 60 + F.minute(c)).cast("long")
-    return days * DAY + minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
-
-
-def _time(micros: str) -> Column:
-    return F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+def _at(time: dt.datetime) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    """Rows with a request number and a valid ingest time; times in microseconds since 1970."""
+    """One row per request and ingest time, with the moment at which it raises an alert if nothing newer comes."""
+    # Dealt by request once, for both the choice between rows and the look at the next version.
+    best = rows.repartition("unique_key").groupBy("unique_key", "ingested_at").agg(F.max(F.struct(*TIE_COLUMNS)).alias("row"))
+    ingested, due = ingest_instant(F.col("ingested_at")), parse_datetime(F.col("due_date"))
+    following = F.lead(ingested).over(Window.partitionBy("unique_key").orderBy("ingested_at"))
+    moment = F.when(~flag_closed(F.col("closed_date")) & due.isNotNull(), F.greatest(due, ingested))
+    found = best.select("unique_key", "ingested_at", "row.*").withColumn("following", following).withColumn("moment", moment)
+    stands = F.col("following").isNull() | (F.col("moment") < F.col("following"))
+    return found.select(*RAW_COLUMNS, F.when(stands, F.col("moment")).alias("moment"))
+
+
+def _take_in(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Add a batch to the undecided versions, and store the alerts whose moment has passed."""
+    spark = batch.sparkSession
+    table, alerts = os.path.join(root, "undecided"), os.path.join(root, "alerts")
+    current = committed_version(spark, table)
+    earlier = {int(k): v for k, v in current["parts"].items() if int(k) < batch_id} if current else {}
     ingested = ingest_instant(F.col("ingested_at"))
-    return rows.where(F.col("unique_key").isNotNull() & ingested.isNotNull()).select(
-        "unique_key",
-        _micros(ingested).alias("ingested"),
-        _micros(parse_datetime(F.col("due_date"))).alias("due"),
-        (~flag_closed(F.col("closed_date"))).alias("is_open"),
-        "agency",
-        F.array(*TIE_COLUMNS).alias("ties"),
-    ).withColumn("clock", F.col("ingested") - F.pmod(F.col("ingested"), F.lit(DAY)))
-
-
-def _closed_days(times: DataFrame) -> DataFrame:
-    """Last ingest times of days delivered whole, as rows without a request that only move the clock past them."""
-    return times.select((_micros(F.col("last_time")) + MILLISECOND).alias("clock"))
-
-
-def _rank(ties: list[str | None]) -> list:
-    return [[value is not None, value or ""] for value in ties]
-
-
-def _decide(key: tuple[str | None], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a request's new versions, and raise its alert if a moment has passed.
-
-    A version is [ingest time, ranks of the tie columns, moment or None, due time, agency].
-    """
-    versions = json.loads(state.get[0]) if state.exists else []
-    rows = [row for batch in batches for row in batch.itertuples(index=False)]
-    if versions is None or key[0] is None:
-        return  # alerted before, or not a request
-    for row in rows:
-        due = None if pd.isna(row.due) else int(row.due)
-        moment = max(due, int(row.ingested)) if row.is_open and due is not None else None
-        versions.append([int(row.ingested), _rank(row.ties), moment, due, row.agency])
-    watermark = state.getCurrentWatermarkMs() * MILLISECOND
-    kept, waiting, newer = [], [], None
-    for version in sorted(versions, key=lambda v: v[:2], reverse=True):
-        ingested, _, moment, *_ = version
-        if ingested == newer:
-            continue  # of rows with one ingest time, the first one here counts
-        stands = moment is not None and (newer is None or moment < newer)
-        newer = ingested
-        if stands:
-            waiting.append(version)
-        if ingested >= watermark:
-            kept.append(version)  # more rows of its day can come, to be compared with it
-        elif stands:
-            kept.append([ingested, [], *version[2:]])
-    passed = [v for v in waiting if v[2] + MILLISECOND <= watermark]
-    if passed:
-        _, _, moment, due, agency = min(passed, key=lambda v: v[2])
-        state.update((json.dumps(None),))
-        yield pd.DataFrame({"unique_key": [key[0]], "agency": [agency], "due": [due], "alerted": [moment]})
-    elif kept:
-        state.update((json.dumps(kept),))
-        next_look = min([v[2] for v in waiting] + [v[0] - v[0] % DAY + DAY for v in kept if v[0] >= watermark])
-        state.setTimeoutTimestamp(max(next_look, watermark) // MILLISECOND)
-    elif state.exists:
-        state.remove()
+    rows = batch.where(F.col("unique_key").isNotNull() & ingested.isNotNull()).select(*RAW_COLUMNS)
+    newest = before = START
+    if earlier:
+        last = max(earlier)
+        earlier = {str(last): earlier[last]}
+        stored = read_stored(spark, table, UNDECIDED_SCHEMA, parts=[str(last)])
+        newest, before = stored.where("unique_key IS NULL").select("newest", "decided").first()
+        waiting = stored.where((ingested >= _at(before)) | (F.col("moment") >= _at(before)))
+        rows = rows.where(ingested >= _at(before)).unionByName(waiting.where("unique_key IS NOT NULL").select(*RAW_COLUMNS))
+    arrived, closed = batch.agg(F.max(F.when(F.col("unique_key").isNotNull(), ingested)), F.max("last_time")).first()
+    decided = max(before, newest, closed + dt.timedelta(microseconds=1) if closed else START)
+    if arrived:
+        newest = max(newest, dt.datetime.combine(arrived, dt.time()))
+    undecided = _versions(rows).where(F.col("moment").isNotNull() | (ingested >= _at(decided)))
+    clock = spark.range(1).select(_at(newest).alias("newest"), _at(decided).alias("decided"))
+    folder, _ = write_rows(undecided.unionByName(clock, allowMissingColumns=True), table)
+    # The part before stays for a batch that is repeated.
+    commit_parts(spark, table, earlier | {str(batch_id): [folder]}, current)
+    passed = (
+        read_stored(spark, table, UNDECIDED_SCHEMA, parts=[str(batch_id)])
+        .where(F.col("moment") < _at(decided))
+        .groupBy("unique_key")
+        .agg(F.min(F.struct(F.col("moment"), "agency", "due_date")).alias("first"))
+        .select("unique_key", "first.agency", parse_datetime(F.col("first.due_date")).alias("due_datetime"), F.col("first.moment").alias("alerted_at"))
+    )
+    part = f"batch-{batch_id}"
+    known = committed_version(spark, alerts)
+    others = [k for k in known["parts"] if k != part] if known else []
+    if others:
+        passed = passed.join(read_stored(spark, alerts, ALERTS_SCHEMA, parts=others).select("unique_key"), "unique_key", "left_anti")
+    folder, _ = write_rows(passed, alerts)
+    replace_parts(spark, alerts, {part: [folder]})
 
 
 def start_overdue_alerts(spark: SparkSession, source_dir: str, root: str, *, max_files: int | None = None) -> StreamingQuery:
@@ -117,21 +103,11 @@ def start_overdue_alerts(spark: SparkSession, source_dir: str, root: str, *, max
     closed = os.path.join(root, "closed_days")
     if committed_version(spark, closed) is None:
         write_table(spark.createDataFrame([], CLOCK_SCHEMA), closed)
-    versions = _versions(read_arrivals(spark, source_dir, max_files=max_files))
-    times = _closed_days(read_arrivals(spark, closed, CLOCK_SCHEMA))
-    # A millisecond ahead of the clock, and a delay of one: rows of the clock's own day are not late.
-    rows = versions.unionByName(times, allowMissingColumns=True)
-    rows = rows.withColumn("event", F.timestamp_micros(F.col("clock") + MILLISECOND)).withWatermark("event", "1 millisecond")
-    alerts = rows.groupBy("unique_key").applyInPandasWithState(
-        _decide,
-        "unique_key string, agency string, due long, alerted long",
-        "pending string",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    alerts = alerts.select("unique_key", "agency", _time("due").alias("due_datetime"), _time("alerted").alias("alerted_at"))
+    rows = read_arrivals(spark, source_dir, max_files=max_files)
+    # Closed days come as rows without a request, so that they start a batch of their own.
+    rows = rows.unionByName(read_arrivals(spark, closed, CLOCK_SCHEMA), allowMissingColumns=True)
     return (
-        alerts.writeStream.foreachBatch(part_sink(os.path.join(root, "alerts"), lambda batch: batch))
+        rows.writeStream.foreachBatch(lambda batch, batch_id: _take_in(batch, batch_id, root))
         .option("checkpointLocation", checkpoint_dir(root, "alerts"))
         .trigger(availableNow=True)
         .start()

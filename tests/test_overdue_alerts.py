@@ -8,6 +8,7 @@ import pytest
 from citydesk.operators.current_state import RANKED
 from citydesk.streaming import alerts
 from citydesk.streaming.common import run_to_end
+from pyspark.sql import functions as F
 from rows import frame, request
 
 START = datetime(2026, 3, 6)
@@ -83,3 +84,15 @@ def test_alerts_match_the_rule(spark, tmp_path, days_per_file):
     assert _found(alerts.run_overdue_alerts(spark, source, root, max_files=1)) == want
     run_to_end(alerts.start_overdue_alerts(spark, source, root))
     assert _found(alerts.overdue_alerts(spark, root)) == want
+
+
+def test_repeated_batch_changes_nothing(spark, tmp_path):
+    """A request waits over a batch without rows of its own, and a batch that runs again replaces what it stored."""
+    root = str(tmp_path)
+    due = request(unique_key="k", ingested_at="2026-03-06T05:00:00+00:00", due_date="2026-03-07T09:00:00.000", agency="A")
+    others = [request(unique_key=f"o{day}", ingested_at=f"2026-03-0{day}T05:00:00+00:00") for day in (7, 8, 9)]
+    for number, rows in enumerate([[due], others[:2], others[1:], others[2:]]):
+        for _ in range(2):
+            batch = frame(spark, rows).withColumn("last_time", F.lit(None).cast("timestamp_ntz"))
+            alerts._take_in(batch, number, root)
+        assert _found(alerts.overdue_alerts(spark, root)) == ({"k": ("A", "2026-03-07T09:00:00", "2026-03-07T09:00:00")} if number > 1 else {})
