@@ -15,6 +15,7 @@ day, with the same paging rules, for offline runs and tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import glob
 import json
@@ -85,6 +86,8 @@ class HttpTransport:
 class FileTransport:
     """Serves pages from ``<endpoint>/created_day=<day>/*.json`` (NDJSON), ordered as the service orders them.
 
+    A day is read and sorted once, at its first page; only the places of its rows are kept, and each page reads its own.
+
     An optional ``<endpoint>/status/<day>`` file lists HTTP statuses to answer
     before the real pages (one per line), and ``<endpoint>/body/<day>`` a raw
     body to answer instead of a page, to rehearse failures offline.
@@ -93,6 +96,8 @@ class FileTransport:
     def __init__(self, endpoint: str):
         self.endpoint = endpoint
         self.calls = 0
+        self._day: str | None = None
+        self._places: list[tuple[str, int]] = []
 
     def _scripted_status(self, day: str):
         path = os.path.join(self.endpoint, "status", day)
@@ -113,12 +118,31 @@ class FileTransport:
         body_path = os.path.join(self.endpoint, "body", day)
         if os.path.exists(body_path):
             return json.loads(open(body_path).read())
-        rows = []
+        if day != self._day:
+            self._places, self._day = self._in_order(day), day
+        page = []
+        with contextlib.ExitStack() as stack:
+            handles = {}
+            for path, at in self._places[offset : offset + limit]:
+                if path not in handles:
+                    handles[path] = stack.enter_context(open(path, "rb"))
+                handles[path].seek(at)
+                page.append(json.loads(handles[path].readline()))
+        return page
+
+    def _in_order(self, day: str) -> list[tuple[str, int]]:
+        """The file and first byte of every row of a day, in the service's order."""
+        found = []
         for path in sorted(glob.glob(os.path.join(self.endpoint, f"created_day={day}", "*.json"))):
-            with open(path, encoding="utf-8") as handle:
-                rows += [json.loads(line) for line in handle if line.strip()]
-        rows.sort(key=lambda r: (r.get("created_date") or "", r.get("unique_key") or ""))
-        return rows[offset : offset + limit]
+            at = 0
+            with open(path, "rb") as handle:
+                for line in handle:
+                    if line.strip():
+                        row = json.loads(line)
+                        found.append((row.get("created_date") or "", row.get("unique_key") or "", path, at))
+                    at += len(line)
+        found.sort()
+        return [(path, at) for _, _, path, at in found]
 
 
 def fetch_with_retries(fetch, attempts: int, base_sleep: float, sleep=time.sleep):

@@ -84,3 +84,17 @@ def test_reader_pages_days_in_parallel(spark, tmp_path):
     capped = opendata.paged_api_extract(spark, str(tmp_path), "2026-03-01", "2026-03-05", batch_size=500, max_rows=3,
                                         transport="file", ingested_at="x", retry_sleep_seconds=0).collect()
     assert [r.created_date for r in capped] == ["2026-03-01T00:00:00.000"] * 3
+
+
+def test_local_copy_is_sorted_once_for_all_pages(tmp_path, monkeypatch):
+    folder = tmp_path / "created_day=2026-03-07"
+    folder.mkdir()
+    keys = [f"{i * 7 % 300:03d}" for i in range(300)]
+    for part in range(3):
+        lines = [json.dumps({"unique_key": k, "created_date": "2026-03-07", "city": "é"}, ensure_ascii=False) for k in keys[part::3]]
+        (folder / f"{part}.json").write_text("\n\n".join(lines), encoding="utf-8")
+    parsed, loads = [], json.loads
+    monkeypatch.setattr(opendata.json, "loads", lambda text: parsed.append(1) or loads(text))
+    rows = list(opendata.page_day(opendata.FileTransport(str(tmp_path)), "2026-03-07", 10, 3, 0.0))
+    assert [r["unique_key"] for r in rows] == sorted(keys)
+    assert len(parsed) == 2 * len(keys)
