@@ -245,3 +245,9 @@ def test_quarantine_and_clean_rows_add_up(spark):
     assert bad_rows["9"] == ["bad_created"]
     assert bad_rows["7"] == ["bad_closed", "bad_coordinates"]
     assert [r.unique_key for r in clean.collect()] == ["1", "2", "3"]
+
+
+def test_wide_rows_are_sorted_after_they_are_dealt(spark, capsys):
+    latest_versions(frame(spark, [request(unique_key="1")])).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" in plan.split("Exchange ")[0] and "Sort" not in plan.split("Exchange ")[1]
