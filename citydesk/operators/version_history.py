@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citydesk.operators.current_state import RANKED, version_rank
+from citydesk.operators.current_state import RANKED
 from citydesk.schema import RAW_COLUMNS
 from citydesk.sources.tables import committed_version, materialize, read_stored, replace_parts, write_rows
 
@@ -33,28 +33,28 @@ def _part() -> Column:
 
 
 def versions(rows: DataFrame) -> DataFrame:
-    """The versions of each request among raw rows, with the ingest times at which each was seen."""
-    # One row per request and ingest time, reduced in each task first, so a request has as many as there were runs.
+    """The versions of each request among raw rows, with the part of the table and the ingest times at which each was seen."""
+    # Dealt by part of the table once: all steps below and the write by parts keep rows where they are.
+    dealt = rows.where(F.col("unique_key").isNotNull()).withColumn("key_part", _part()).repartition(PARTS, "key_part")
     seen = (
-        rows.where(F.col("unique_key").isNotNull())
-        .groupBy("unique_key", "ingested_at")
-        .agg(F.max(version_rank()).alias("row"))
-        .select("unique_key", "ingested_at", F.struct(*[F.col("row")[c].alias(c) for c in STATE_COLUMNS]).alias("state"))
+        dealt.groupBy("key_part", "unique_key", "ingested_at")
+        .agg(F.max(F.struct(*STATE_COLUMNS)).alias("state"))
     )
-    in_order = Window.partitionBy("unique_key").orderBy("ingested_at")
+    request = ["key_part", "unique_key"]
+    in_order = Window.partitionBy(*request).orderBy("ingested_at")
     seen = seen.withColumn("before", F.lag("state").over(in_order))
     first = F.row_number().over(in_order) == 1
     changed = F.array_compact(F.array(*[F.when(~F.col("state")[c].eqNullSafe(F.col("before")[c]), F.lit(c)) for c in STATE_COLUMNS]))
     seen = seen.withColumn("changed", F.when(first, F.array().cast("array<string>")).when(F.size(changed) > 0, changed))
     seen = seen.withColumn("version_no", F.count("changed").over(in_order))
-    found = seen.groupBy("unique_key", "version_no").agg(
+    found = seen.groupBy(*request, "version_no").agg(
         F.min("ingested_at").alias("valid_from"),
         F.first("changed", ignorenulls=True).alias("changed_columns"),
         F.sort_array(F.collect_list("ingested_at")).alias("seen_at"),
         F.first("state").alias("state"),
     )
-    following = F.lead("valid_from").over(Window.partitionBy("unique_key").orderBy("version_no"))
-    return found.withColumn("valid_to", following).select(*HISTORY_COLUMNS[:5], "seen_at", "state.*")
+    following = F.lead("valid_from").over(Window.partitionBy(*request).orderBy("version_no"))
+    return found.withColumn("valid_to", following).select(*HISTORY_COLUMNS[:5], "seen_at", "state.*", "key_part")
 
 
 def _rows_of(history: DataFrame) -> DataFrame:
@@ -72,8 +72,7 @@ def extend_history(spark: SparkSession, rows: DataFrame, table: str) -> int:
     stored = [str(part) for part in touched if str(part) in current["parts"]]
     if stored:
         rows = rows.unionByName(_rows_of(read_stored(spark, table, STORED_SCHEMA, parts=stored)))
-    extended = versions(rows).withColumn("key_part", _part()).repartition(PARTS, "key_part")
-    folder, _ = write_rows(extended, table, partition_by=["key_part"])
+    folder, _ = write_rows(versions(rows), table, partition_by=["key_part"])
     replace_parts(spark, table, {str(part): [f"key_part={part}/{folder}"] for part in touched})
     return len(touched)
 

@@ -3,7 +3,7 @@
 import random
 
 from citydesk.operators.current_state import RANKED, latest_versions
-from citydesk.operators.version_history import HISTORY_COLUMNS, STATE_COLUMNS, extend_history, read_history
+from citydesk.operators.version_history import HISTORY_COLUMNS, STATE_COLUMNS, extend_history, read_history, versions
 from citydesk.schema import RAW_COLUMNS
 from rows import frame, request
 
@@ -58,3 +58,9 @@ def test_history_does_not_depend_on_loads(spark, tmp_path):
 
 def test_no_history(spark, tmp_path):
     assert read_history(spark, str(tmp_path / "none")).columns == HISTORY_COLUMNS
+
+
+def test_rows_are_dealt_once(spark, capsys):
+    versions(frame(spark, _rows())).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1
