@@ -35,8 +35,8 @@ GROUP_ITEMS = 20_000
 NEARLY_FULL = 4
 #: Rounds stop when one saves less than this share of the open sequences.
 LEAST_SAVING = 0.01
-#: Words a tokenising process remembers; it starts afresh when there are more.
-REMEMBERED_WORDS = 1_000_000
+#: Words a tokenising process remembers at most: the first it meets, which most of the frequent ones are among.
+REMEMBERED_WORDS = 400_000
 
 
 #: A full stop or comma between a letter and white space: always a token of its own.
@@ -56,6 +56,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.left_out = 0
 
     def encode(self, text: str | None) -> bytes:
         raw = (text or "").encode("utf-8")
@@ -68,11 +69,18 @@ class WordTokenizer:
             new = self._encode_words({words[i] for i in missing})
             for i in missing:
                 parts[i] = new[words[i]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            self.known |= new
+            self._remember(new)
         return b"".join(parts)
 
+    def _remember(self, new: dict[bytes, bytes]) -> None:
+        if len(self.known) + len(new) <= REMEMBERED_WORDS:
+            self.known |= new
+            return
+        # Texts of another kind bring other words: start afresh when the full memory has missed many.
+        self.left_out += len(new)
+        if self.left_out > 4 * REMEMBERED_WORDS:
+            self.known, self.left_out = {}, 0
+
     def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
         return {w: struct.pack(f"<{len(e.ids)}I", *e.ids) for w, e in zip(words, encoded, strict=True)}

@@ -36,6 +36,21 @@ def test_words_are_encoded_as_in_whole_texts():
         assert by_word.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 30)
+    vocabulary = packing.read_vocabulary()
+    whole, by_word = Tokenizer.from_str(vocabulary), packing.WordTokenizer(vocabulary)
+    first_kept = []
+    for number in range(60):
+        text = " ".join(f"common{i % 4} rare{number * 10 + i}" for i in range(10))
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert by_word.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+        assert len(by_word.known) <= 30
+        first_kept.append(b"rare0" in by_word.known)
+    # The full memory stays of use for a while and gives way to the words of later texts.
+    assert first_kept[5] and not first_kept[-1]
+
+
 def test_misspelled_insults_score_high(spark):
     # Made-up training rows; "zorgle" stands for an insult.
     rows = [(i, f"plain words number{i} and more" + (" you zorgle" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
