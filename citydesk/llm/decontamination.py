@@ -148,19 +148,19 @@ def leak_finder(index: ItemIndex, id_type: str) -> Callable:
     """A column function text -> leaked items of one part of the index."""
     result = f"array<struct<item_id:{id_type},overlap:double,question_overlap:double,answer_overlap:double>>"
 
+    # Not over an iterator of batches: functions of that kind get a Python process each, one for every part of the index.
     @F.pandas_udf(result)
-    def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            out: list[list[dict]] = [[] for _ in range(len(texts))]
-            for first, words, bounds in hash_words(texts.tolist()):
-                if not len(words):
-                    continue
-                for i, items in index.search(words, bounds).items():
-                    out[first + i] = [
-                        {"item_id": index.ids[k], "overlap": v[0], "question_overlap": v[1], "answer_overlap": v[2]}
-                        for k, v in sorted(items.items())
-                    ]
-            yield pd.Series(out)
+    def leaks(texts: pd.Series) -> pd.Series:
+        out: list[list[dict]] = [[] for _ in range(len(texts))]
+        for first, words, bounds in hash_words(texts.tolist()):
+            if not len(words):
+                continue
+            for i, items in index.search(words, bounds).items():
+                out[first + i] = [
+                    {"item_id": index.ids[k], "overlap": v[0], "question_overlap": v[1], "answer_overlap": v[2]}
+                    for k, v in sorted(items.items())
+                ]
+        return pd.Series(out)
 
     return leaks
 

@@ -55,6 +55,17 @@ def test_leaks_are_found_and_dropped(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_all_parts_of_the_index_share_a_python_process(spark):
+    items = spark.createDataFrame([(n, " ".join(f"item{n}word{i}" for i in range(n))) for n in (6, 20, 90)], "item_id long, text string")
+    docs = spark.createDataFrame([(n, f"before {r.text} after") for n, r in enumerate(items.collect())] + [(9, "none of them")], "doc_id long, text string")
+    assert len(decontamination.leak_finders(items)) == 3
+    kept, found = decontamination.drop_leaking(docs, items), decontamination.find_leaks(docs, items)
+    for result in (kept, found):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in kept.collect()] == [9]
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 6), (1, 20), (2, 90)}
+
+
 def test_near_equal_lines_stay_once(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank on day 12"
     rows = [(1, f"{line}\nown"), (2, f"new\n{line.replace('12', '31').upper()}!\n---"), (3, line.replace("lazy", "hazy")), (4, None)]
