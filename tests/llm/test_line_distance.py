@@ -74,3 +74,25 @@ def test_keys_of_close_lines_stay_exact_beside_pairs_left_out():
     assert set(full["a"]) | set(full["b"]) == set(keys.tolist())
     assert pairs["b"].isna().any() and len(full) == 7
     assert len(line_dedup._near_pairs(table, partners=len(keys))) == 10
+
+
+def test_marks_without_a_possible_partner_are_set_aside():
+    # Made-up marks: few runs, many lengths and places.
+    rng = np.random.default_rng(7)
+    block, place, size = rng.integers(0, 60, 300) << line_dedup.PLACE_BITS, rng.integers(0, 900, 300), rng.integers(50, 1000, 300)
+    table = pd.DataFrame({"key": np.arange(300), "block": block, "size": size, "mark": block | place})
+    kept = set(line_dedup._marks_to_compare(table)["key"])
+    most = np.maximum(size[:, None], size) * line_dedup.MOST_EDITS
+    fits = (block[:, None] == block) & (abs(size[:, None] - size) <= most) & (abs(place[:, None] - place) <= most)
+    np.fill_diagonal(fits, False)
+    assert set(np.flatnonzero(fits.any(axis=1))) <= kept and 0 < len(kept) < 150
+
+
+def test_lines_leave_no_shuffle_files_of_stored_steps(spark):
+    before = spark.conf.get(line_dedup.REMOVE_SHUFFLES)
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = files.getAllFiles().size()
+    docs = spark.createDataFrame([(i, f"one line of words {i}\nanother {chr(97 + i)} line") for i in range(20)], "doc_id int, text string")
+    line_dedup.find_repeated_lines(docs)
+    assert files.getAllFiles().size() <= held
+    assert spark.conf.get(line_dedup.REMOVE_SHUFFLES) == before
